@@ -18,7 +18,9 @@ from tillsight.operators.filters import search_customers
 from tillsight.operators.ranking import rank_within
 from tillsight.operators.sequence import number_rows
 
-OLDEST_FIRST = (F.asc("order_date"), F.asc("order_id"))
+def _oldest_first() -> list[Column]:
+    """A customer's order list order: oldest date first, order id on ties."""
+    return [F.asc("order_date"), F.asc("order_id")]
 
 
 def _full_name() -> Column:
@@ -145,7 +147,7 @@ def loyalty_ledger(
     The list is oldest first by default, as the dashboard shows it.
     """
     order = (
-        [F.desc("order_date"), F.desc("order_id")] if newest_first else list(OLDEST_FIRST)
+        [F.desc("order_date"), F.desc("order_id")] if newest_first else _oldest_first()
     )
     rows = orders.join(
         customers.select("customer_id", "loyalty_points"), "customer_id", "inner"
@@ -165,7 +167,7 @@ def loyalty_ledger(
 
 def customer_activity(customers: DataFrame, orders: DataFrame, k: int = 4) -> DataFrame:
     """The first ``k`` orders of each customer's list (oldest first)."""
-    ranked = rank_within(_known(orders, customers), ["customer_id"], OLDEST_FIRST, k, "seq")
+    ranked = rank_within(_known(orders, customers), ["customer_id"], _oldest_first(), k, "seq")
     return ranked.select(
         "customer_id",
         F.col("seq").cast("int"),
@@ -252,7 +254,7 @@ def customer_order_history(
     customers: DataFrame, orders: DataFrame, stores: DataFrame
 ) -> DataFrame:
     """Every order of each customer, oldest first, with the store's address."""
-    numbered = number_rows(_known(orders, customers), ["customer_id"], OLDEST_FIRST)
+    numbered = number_rows(_known(orders, customers), ["customer_id"], _oldest_first())
     addresses = stores.select("location_id", "address")
     return numbered.join(addresses, "location_id", "left").select(
         "customer_id",

@@ -135,8 +135,8 @@ def server_performance(orders: DataFrame, by: Sequence[str] = STORE) -> DataFram
 
 
 def item_sales(items: DataFrame, by: Sequence[str] = STORE) -> DataFrame:
-    """Net sales and quantity per item name."""
-    return items.groupBy(*by, "menu_item_name").agg(
+    """Net sales and quantity per item name (the exported text, compared exactly)."""
+    return items.groupBy(*by, "menu_item").agg(
         money_sum("net_price").alias("sales"),
         sum0("qty", "decimal(20,2)").alias("qty"),
     )
@@ -145,22 +145,17 @@ def item_sales(items: DataFrame, by: Sequence[str] = STORE) -> DataFrame:
 def top_items_ranked(items: DataFrame, k: int = 10, by: Sequence[str] = STORE) -> DataFrame:
     """The ``k`` best-selling item names by net sales, ranked 1..k without shared ranks."""
     ranked = rank_within(
-        item_sales(items, by), by, [F.desc("sales"), F.asc("menu_item_name")], k
-    )
-    return ranked.select(
-        *by,
-        F.col("rank").cast("int"),
-        F.col("menu_item_name").alias("menu_item"),
-        "sales",
+        item_sales(items, by), by, [F.desc("sales"), F.asc("menu_item")], k
     )
+    return ranked.select(*by, F.col("rank").cast("int"), "menu_item", "sales")
 
 
 def top_items_with_qty(items: DataFrame, k: int = 10, by: Sequence[str] = STORE) -> DataFrame:
     """The ``k`` best-selling item names by net sales, with the quantity sold."""
     ranked = rank_within(
-        item_sales(items, by), by, [F.desc("sales"), F.asc("menu_item_name")], k
+        item_sales(items, by), by, [F.desc("sales"), F.asc("menu_item")], k
     )
-    return ranked.select(*by, F.col("menu_item_name").alias("menu_item"), "sales", "qty")
+    return ranked.select(*by, "menu_item", "sales", "qty")
 
 
 def menu_leaders(

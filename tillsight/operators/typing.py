@@ -75,6 +75,7 @@ def item_lines(raw: DataFrame) -> DataFrame:
         to_whole("order_no").alias("order_number"),
         "check_id",
         decimal_text("item_id").alias("menu_item_id"),
+        F.col("menu_item"),
         nullify("menu_item").alias("menu_item_name"),
         nullify("menu_subgroups").alias("menu_subgroup"),
         nullify("menu_group").alias("menu_group"),

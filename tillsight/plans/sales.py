@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import filters, sales
+from tillsight.plans import sqltext as s
 from tillsight.operators.typing import item_lines, order_lines, payment_lines
 from tillsight.sources.tables import Tables
 
@@ -76,3 +77,110 @@ def top_items_with_qty(spark: SparkSession, root: str) -> DataFrame:
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """The first five order lines of every store-day in file order."""
     return sales.preview_rows(Tables(spark, root).order_exports)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views) stating what the jobs
+# above compute, used by the tests.
+
+def _summary_sql(source: str, by: str, by_expr: str) -> str:
+    return f"""
+SELECT {by}, gross, net, guests, orders,
+       {s.ratio('net', 'orders')} AS avg_check, {s.ratio('net', 'guests')} AS per_guest
+FROM (
+  SELECT {by_expr},
+         {s.sum0('amount_v')} AS gross,
+         {s.sum0('amount_v - COALESCE(discount_v, 0)')} AS net,
+         CAST(COALESCE(SUM(guests_v), 0) AS BIGINT) AS guests,
+         COUNT(*) AS orders
+  FROM (SELECT *, {s.money('amount')} AS amount_v, {s.money('discount_amount')} AS discount_v,
+               {s.whole('guests')} AS guests_v FROM {source}) src
+  GROUP BY ALL
+)"""
+
+
+_NEWEST_SQL = """newest AS (
+  SELECT location_id, MAX(business_day) AS newest_day FROM (
+    SELECT location_id, business_day FROM order_exports UNION ALL
+    SELECT location_id, business_day FROM item_exports UNION ALL
+    SELECT location_id, business_day FROM payment_exports UNION ALL
+    SELECT location_id, business_day FROM modifier_exports UNION ALL
+    SELECT location_id, business_day FROM time_exports UNION ALL
+    SELECT location_id, business_day FROM cash_exports)
+  GROUP BY location_id)"""
+
+WEEK_ORDERS_SQL = f"""WITH {_NEWEST_SQL}
+SELECT o.* FROM order_exports o JOIN newest n ON o.location_id = n.location_id
+WHERE {s.day('o.business_day')} >= {s.day('n.newest_day')} - 7"""
+
+SALES_SUMMARY_SQL = _summary_sql("order_exports", "location_id", "location_id")
+
+DAILY_STORE_KPIS_SQL = _summary_sql(
+    "order_exports",
+    "location_id, business_date",
+    f"location_id, {s.day('business_day')} AS business_date",
+)
+
+WEEKLY_SALES_BY_LOCATION_SQL = _summary_sql(
+    f"({WEEK_ORDERS_SQL})", "location_id", "location_id"
+)
+
+
+def _mix_sql(table: str, raw: str, key: str, value: str = "amount") -> str:
+    return f"""
+SELECT location_id, {key}, sales,
+       CAST(row_number() OVER (PARTITION BY location_id ORDER BY sales DESC, {key}) AS INTEGER) AS rank
+FROM (
+  SELECT location_id, {s.nz(raw)} AS {key}, {s.sum0(s.money(value))} AS sales
+  FROM {table} WHERE {s.nz(raw)} IS NOT NULL GROUP BY ALL
+)"""
+
+
+DINING_OPTION_MIX_SQL = _mix_sql("order_exports", "dining_options", "dining_option")
+ORDER_SOURCE_MIX_SQL = _mix_sql("order_exports", "order_source", "order_source")
+
+PAYMENT_MIX_SQL = f"""
+SELECT location_id, payment_type, total, tip,
+       CAST(row_number() OVER (PARTITION BY location_id ORDER BY total DESC, payment_type) AS INTEGER) AS rank
+FROM (
+  SELECT location_id, {s.nz('payment_type')} AS payment_type,
+         {s.sum0(s.money('total'))} AS total, {s.sum0(s.money('tip'))} AS tip
+  FROM payment_exports WHERE {s.nz('payment_type')} IS NOT NULL GROUP BY ALL
+)"""
+
+DAILY_REVENUE_SQL = f"""
+SELECT location_id, CAST({s.stamp('opened')} AS DATE) AS order_date,
+       {s.sum0(s.money('amount'))} AS revenue
+FROM order_exports WHERE {s.stamp('opened')} IS NOT NULL GROUP BY ALL"""
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT location_id, year, month, make_date(year, month, 1) AS month_start, revenue FROM (
+  SELECT location_id, CAST(year({s.stamp('opened')}) AS INTEGER) AS year,
+         CAST(month({s.stamp('opened')}) AS INTEGER) AS month,
+         {s.sum0(s.money('amount'))} AS revenue
+  FROM order_exports WHERE {s.stamp('opened')} IS NOT NULL GROUP BY ALL)"""
+
+SERVER_PERFORMANCE_SQL = f"""
+SELECT location_id, server, revenue, orders,
+       CAST(row_number() OVER (PARTITION BY location_id ORDER BY revenue DESC, server) AS INTEGER) AS rank
+FROM (
+  SELECT location_id, {s.nz('server')} AS server, {s.sum0(s.money('amount'))} AS revenue,
+         COUNT({s.money('amount')}) AS orders
+  FROM order_exports WHERE {s.nz('server')} IS NOT NULL GROUP BY ALL)"""
+
+_ITEM_SALES_SQL = f"""
+  SELECT location_id, menu_item, {s.sum0(s.money('net_price'))} AS sales,
+         {s.sum0(s.qty('qty'), 'DECIMAL(20,2)')} AS qty,
+         row_number() OVER (PARTITION BY location_id ORDER BY {s.sum0(s.money('net_price'))} DESC, menu_item) AS rank
+  FROM item_exports GROUP BY location_id, menu_item"""
+
+TOP_ITEMS_RANKED_SQL = f"""
+SELECT location_id, CAST(rank AS INTEGER) AS rank, menu_item, sales FROM ({_ITEM_SALES_SQL}) WHERE rank <= 10"""
+
+TOP_ITEMS_WITH_QTY_SQL = f"""
+SELECT location_id, menu_item, sales, qty FROM ({_ITEM_SALES_SQL}) WHERE rank <= 10"""
+
+PREVIEW_ROWS_SQL = """
+SELECT location_id, business_day, CAST(position AS INTEGER) AS position, line_no, order_id, opened, amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY location_id, business_day ORDER BY line_no) AS position
+  FROM order_exports) WHERE position <= 5"""
