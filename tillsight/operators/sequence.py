@@ -12,6 +12,7 @@ spreads such a key over many tasks instead:
 2. A small aggregate per (partition, key) block gives each block its
    first id, row count and value sum; a window over those blocks, at
    most one per partition and key, turns them into offsets.
+   The ranged rows are checkpointed, so the sample is taken once.
 3. Each row's position is its block offset plus its distance from the
    block's first id; a running sum adds a window over the block only,
    whose size is bounded by the partition size.
@@ -27,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.session import ensure_checkpoint_dir
+
 
 def number_rows(
     df: DataFrame,
@@ -54,6 +57,12 @@ def number_rows(
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())
     )
+    # Both branches below must see the same ranges and ids. The range bounds
+    # come from a sample whose outcome depends on the order rows arrive in,
+    # so the ranged rows are checkpointed once to shared storage; that also
+    # keeps the ids stable when a lost executor forces a recomputation.
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
     aggs = [F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_rows")]
     if value is not None:
         aggs.append(F.coalesce(F.sum("_value"), F.lit(0)).alias("_block_sum"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import filters, typing
+from tillsight.plans import sales as sales_sql
+from tillsight.plans import sqltext as s
 from tillsight.sources.tables import Tables
 
 
@@ -102,3 +104,102 @@ def search_customers(spark: SparkSession, root: str) -> DataFrame:
     return filters.search_customers(pool, "an").select(
         "customer_id", "first_name", "last_name", "email", "phone"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views) stating what the jobs
+# above compute, used by the tests.
+
+_ROW_ID = "location_id, business_day, line_no"
+_MONEY = ("discount_amount", "amount", "tax", "tip", "gratuity", "total")
+
+COERCE_NUMERIC_SQL = f"""
+SELECT {_ROW_ID}, {", ".join(f"{s.money(c)} AS {c}" for c in _MONEY)},
+       {s.whole('guests')} AS guest_count, {s.whole('checks')} AS check_count
+FROM order_exports"""
+
+COERCE_TIMESTAMPS_SQL = f"""
+SELECT {_ROW_ID}, {s.stamp('opened')} AS opened_at, {s.stamp('paid')} AS paid_at,
+       {s.stamp('closed')} AS closed_at
+FROM order_exports"""
+
+COERCE_BOOLEANS_SQL = f"""
+SELECT {_ROW_ID}, {s.flag('void_flag')} AS voided, {s.flag('deferred')} AS deferred,
+       {s.flag('tax_exempt')} AS tax_exempt
+FROM item_exports"""
+
+ORDER_DURATIONS_SQL = f"""
+SELECT {_ROW_ID}, {s.seconds('duration')} AS duration_seconds FROM order_exports"""
+
+_NORMALIZED = (
+    ("location_name", "location"),
+    ("order_id", None),
+    ("checks", "checks"),
+    ("opened", "opened"),
+    ("guest_count", "guests"),
+    ("tab_name", "tab_names"),
+    ("server", "server"),
+    ("revenue_center_name", "revenue_center"),
+    ("dining_area", "dining_area"),
+    ("service_period", "service"),
+    ("dining_option", "dining_options"),
+    ("discount_amount", "discount_amount"),
+    ("amount", "amount"),
+    ("tax", "tax"),
+    ("tip", "tip"),
+    ("gratuity", "gratuity"),
+    ("total", "total"),
+    ("voided", "voided"),
+    ("paid_at", "paid"),
+    ("closed_at", "closed"),
+    ("duration_text", "duration"),
+    ("order_source", "order_source"),
+)
+
+NORMALIZE_EXPORT_SQL = f"""
+SELECT location_id, {s.day()} AS business_date, line_no,
+       {", ".join(("order_id" if src is None else f"{s.nz(src)} AS {name}") for name, src in _NORMALIZED)}
+FROM order_exports"""
+
+_CENTS = f"""(CASE WHEN {s.money('amount')} IS NULL THEN ''
+   ELSE '$' || format('{{:,.2f}}', CAST({s.money('amount')} AS DOUBLE)) END)"""
+_OPENED_LABEL = f"strftime({s.stamp('opened')}, '%Y-%m-%d %H:%M')"
+
+FORMAT_REPORT_SQL = f"""
+SELECT {_ROW_ID},
+       '$' || format('{{:,.0f}}', CAST(COALESCE({s.money('amount')}, 0) AS DOUBLE)) AS amount_whole,
+       {_CENTS} AS amount_cents, {_OPENED_LABEL} AS opened_label
+FROM order_exports"""
+
+ORDER_LISTING_SQL = f"""
+SELECT {_ROW_ID}, {s.nz('server')} AS server, {s.nz('dining_options')} AS dining_option,
+       {s.nz('order_source')} AS order_source, {_CENTS} AS amount_label,
+       {s.whole('guests')} AS guests, {_OPENED_LABEL} AS opened_label
+FROM order_exports"""
+
+_FIRST_STORE = "(SELECT MIN(location_id) FROM store_locations)"
+
+FILTER_LOCATION_SQL = f"SELECT * FROM order_exports WHERE location_id = {_FIRST_STORE}"
+
+FILTER_BUSINESS_DAYS_SQL = f"""
+SELECT * FROM order_exports WHERE business_day IN (
+  SELECT business_day FROM (
+    SELECT DISTINCT business_day FROM order_exports WHERE location_id = {_FIRST_STORE}
+    ORDER BY business_day DESC LIMIT 3)
+  UNION ALL SELECT '20991231')"""
+
+FILTER_DATE_PRESET_SQL = sales_sql.WEEK_ORDERS_SQL
+
+SEARCH_ORDERS_SQL = f"""
+SELECT location_id, business_day, line_no, order_id, server, dining_options, order_source
+FROM order_exports
+WHERE COALESCE(regexp_matches({s.nz('server')}, '(?i)dine in|kiosk'), false)
+   OR COALESCE(regexp_matches({s.nz('dining_options')}, '(?i)dine in|kiosk'), false)
+   OR COALESCE(regexp_matches({s.nz('order_source')}, '(?i)dine in|kiosk'), false)"""
+
+SEARCH_CUSTOMERS_SQL = f"""
+SELECT customer_id, first_name, last_name, email, phone FROM guest_customers
+WHERE location_id = {_FIRST_STORE}
+  AND (contains(lower(COALESCE(first_name, '') || ' ' || COALESCE(last_name, '')), 'an')
+       OR COALESCE(contains(lower(email), 'an'), false)
+       OR COALESCE(contains(phone, 'an'), false))"""
