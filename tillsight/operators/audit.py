@@ -54,42 +54,69 @@ FOREIGN_KEYS = (
 )
 
 
-def _rule(table: str, rule: str, column: str, counted: DataFrame) -> DataFrame:
-    return counted.select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
-        F.col("violations").cast("bigint").alias("violations"),
-    )
+def constraint_violations(
+    tables: dict[str, DataFrame], parent_tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """One row per primary-key, not-null and foreign-key rule with its violation count.
 
-
-def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per primary-key, not-null and foreign-key rule with its violation count."""
-    checks = []
+    ``tables`` maps table names to their rows. Foreign keys are checked
+    against ``parent_tables`` when given (for example stored plus incoming
+    keys), else against ``tables``. Each table is read once for its key and
+    null rules: one aggregate over the per-key counts gives the duplicate
+    rows and the nulls of every listed column together.
+    """
+    parent_tables = parent_tables or tables
+    parts = []
     for table, key in PRIMARY_KEYS.items():
-        df = tables[table]
-        dupes = (
-            df.groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("violations"))
+        if table not in tables:
+            continue
+        columns = [*key, *REQUIRED.get(table, ())]
+        per_key = tables[table].groupBy(*key).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in columns],
+        )
+        totals = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("_dupes"),
+            *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in columns],
+        )
+        rules = [F.struct(F.lit("primary_key").alias("rule"), F.lit(",".join(key)).alias("column_name"),
+                          F.col("_dupes").alias("violations"))]
+        rules += [
+            F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"),
+                     F.col(f"_null_{c}").alias("violations"))
+            for c in columns
+        ]
+        parts.append(
+            totals.select(F.explode(F.array(*rules)).alias("r")).select(
+                F.lit(table).alias("table_name"),
+                "r.rule",
+                "r.column_name",
+                F.col("r.violations").cast("bigint").alias("violations"),
+            )
         )
-        checks.append(_rule(table, "primary_key", ",".join(key), dupes))
-        for column in (*key, *REQUIRED.get(table, ())):
-            nulls = df.agg(F.count_if(F.col(column).isNull()).alias("violations"))
-            checks.append(_rule(table, "not_null", column, nulls))
     for child, column, parent, parent_key in FOREIGN_KEYS:
-        keys = tables[parent].select(F.col(parent_key).alias(column)).where(
+        if child not in tables or parent not in parent_tables:
+            continue
+        keys = parent_tables[parent].select(F.col(parent_key).alias(column)).where(
             F.col(column).isNotNull()
         )
         orphans = (
             tables[child]
             .select(column)
             .where(F.col(column).isNotNull())
-            .join(keys, column, "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations"))
+            .join(keys.distinct(), column, "left_anti")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
         )
-        checks.append(_rule(child, "foreign_key", column, orphans))
-    result = checks[0]
-    for part in checks[1:]:
+        parts.append(
+            orphans.select(
+                F.lit(child).alias("table_name"),
+                F.lit("foreign_key").alias("rule"),
+                F.lit(column).alias("column_name"),
+                "violations",
+            )
+        )
+    result = parts[0]
+    for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
