@@ -138,7 +138,14 @@ def loadable_days(exports: Exports) -> DataFrame:
 
 def fact_order(exports: Exports) -> DataFrame:
     """One typed row per order; the latest exported version wins."""
-    lines = order_lines(exports.orders)
+    return latest_version(fact_order_lines(exports.orders), ["order_id"]).drop(
+        "business_day", "line_no"
+    )
+
+
+def fact_order_lines(orders: DataFrame) -> DataFrame:
+    """Every order export row typed as the order fact, with its version columns."""
+    lines = order_lines(orders)
     center = F.coalesce(F.col("revenue_center_name"), F.lit("Unspecified"))
     typed = lines.select(
         "order_id",
@@ -167,7 +174,7 @@ def fact_order(exports: Exports) -> DataFrame:
         "business_day",
         "line_no",
     )
-    return latest_version(typed, ["order_id"]).drop("business_day", "line_no")
+    return typed
 
 
 def fact_payment(exports: Exports) -> DataFrame:
