@@ -1,4 +1,4 @@
-"""Result comparison helpers: Spark output against DuckDB reference SQL."""
+"""Result comparison helpers: Spark output against the same result stated in DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that carries reference SQL agrees with it, on clean and on odd data.
+"""Every job that carries an SQL statement of its result agrees with it, on clean and odd data.
 
 A job ``name`` in a plan module is paired with the constant ``NAME_SQL``
 of the same module. The odd tables hold nulls, repeated rows and repeated
@@ -35,7 +35,7 @@ def _pairs():
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", _pairs())
-def test_job_matches_reference_sql(spark, module, name, dataset):
+def test_job_matches_its_sql(spark, module, name, dataset):
     root = table_dir(dataset)
     job = getattr(module, name)
     sql = getattr(module, name.upper() + "_SQL")

@@ -78,7 +78,7 @@ def union_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views) stating what the jobs
+# SQL statements (DuckDB, tables registered as views) of what the jobs
 # above compute, used by the tests.
 
 _COUNTS = " UNION ALL ".join(

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import filters, sales
-from tillsight.plans import sqltext as s
+from pyspark.sql import functions as F
+
+from tillsight.functions.columns import safe_ratio, sum0
+from tillsight.operators import filters, model, sales
 from tillsight.operators.typing import item_lines, order_lines, payment_lines
+from tillsight.plans import sqltext as s
 from tillsight.sources.tables import Tables
 
 
@@ -79,8 +82,34 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     return sales.preview_rows(Tables(spark, root).order_exports)
 
 
+def sales_per_labor_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Net sales per payable labour hour, per store and business day.
+
+    Net sales come from the day's order lines; hours are the payable hours
+    of the labour fact's shifts of that store-day (0 when none, and then the
+    ratio is 0). Days without order rows do not load and do not appear.
+    """
+    t = Tables(spark, root)
+    day_sales = sales.sales_summary(
+        order_lines(t.order_exports), by=("location_id", "business_date")
+    ).select("location_id", "business_date", "net")
+    hours = (
+        model.fact_time_entry(model.Exports.from_tables(t))
+        .groupBy("location_id", "business_date")
+        .agg(sum0("hours_worked", "decimal(20,2)").alias("labor_hours"))
+    )
+    joined = day_sales.join(hours, ["location_id", "business_date"], "left")
+    return joined.select(
+        "location_id",
+        "business_date",
+        "net",
+        F.coalesce("labor_hours", F.lit(0)).cast("decimal(20,2)").alias("labor_hours"),
+        safe_ratio("net", "labor_hours").alias("sales_per_labor_hour"),
+    )
+
+
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views) stating what the jobs
+# SQL statements (DuckDB, tables registered as views) of what the jobs
 # above compute, used by the tests.
 
 def _summary_sql(source: str, by: str, by_expr: str) -> str:
@@ -184,3 +213,22 @@ PREVIEW_ROWS_SQL = """
 SELECT location_id, business_day, CAST(position AS INTEGER) AS position, line_no, order_id, opened, amount FROM (
   SELECT *, row_number() OVER (PARTITION BY location_id, business_day ORDER BY line_no) AS position
   FROM order_exports) WHERE position <= 5"""
+
+
+def _time_fact_sql() -> str:
+    from tillsight.plans.model import FACT_TIME_ENTRY_SQL
+
+    return FACT_TIME_ENTRY_SQL
+
+
+SALES_PER_LABOR_HOUR_SQL = f"""
+WITH d AS (
+  SELECT location_id, {s.day()} AS business_date,
+         {s.sum0(f"{s.money('amount')} - COALESCE({s.money('discount_amount')}, 0)")} AS net
+  FROM order_exports GROUP BY location_id, business_day),
+h AS (
+  SELECT location_id, business_date, CAST(COALESCE(SUM(hours_worked), 0) AS DECIMAL(20,2)) AS labor_hours
+  FROM ({_time_fact_sql()}) GROUP BY ALL)
+SELECT d.location_id, d.business_date, d.net, CAST(COALESCE(h.labor_hours, 0) AS DECIMAL(20,2)) AS labor_hours,
+       {s.ratio('d.net', 'h.labor_hours')} AS sales_per_labor_hour
+FROM d LEFT JOIN h ON d.location_id = h.location_id AND d.business_date = h.business_date"""

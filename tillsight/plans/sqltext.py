@@ -1,4 +1,4 @@
-"""SQL text fragments for the reference SQL that sits beside the jobs.
+"""SQL text fragments for the SQL statements that sit beside the jobs.
 
 Several jobs carry a plain SQL statement of what they compute, written
 for DuckDB over the same tables registered as views under their names.
