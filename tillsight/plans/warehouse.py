@@ -69,7 +69,7 @@ def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
         return model.fact_order(exports).join(first, "order_id")
 
     path = f"{fresh_warehouse(spark)}/core/fact_order"
-    warehouse.write_table(stamped(early), path, "business_date")
+    warehouse.write_table(stamped(early), path, "business_date", cluster_by=["order_id"])
     batch = stamped(late)
     warehouse.upsert_by_key(
         spark,
@@ -107,7 +107,7 @@ def warehouse_io(spark: SparkSession, root: str) -> DataFrame:
     target = fresh_warehouse(spark)
     path = warehouse.table_path(target, "fact_order")
     for _ in range(2):
-        warehouse.write_table(fact, path, "business_date")
+        warehouse.write_table(fact, path, "business_date", cluster_by=["order_id"])
     return warehouse.read_table(spark, target, "fact_order")
 
 
