@@ -292,9 +292,12 @@ def top_customers(orders: DataFrame, customers: DataFrame, k: int = 5) -> DataFr
     spend = orders.groupBy("customer_id").agg(
         money_sum("amount").alias("spend"), F.count(F.lit(1)).alias("orders")
     )
-    top = rank_within(spend, [], [F.desc("spend"), F.asc("customer_id")], k)
-    people = _people_of(top, customers.select("customer_id", "first_name", "last_name", "email"))
-    return top.join(F.broadcast(people), "customer_id", "left").select(
+    # One pass: per-customer totals meet the customer table (one row per
+    # customer on each side), then the top k are cut.
+    people = customers.select("customer_id", "first_name", "last_name", "email")
+    named = spend.join(people, "customer_id", "left")
+    top = rank_within(named, [], [F.desc("spend"), F.asc("customer_id")], k)
+    return top.select(
         F.col("rank").cast("int"),
         "customer_id",
         "spend",

@@ -143,6 +143,17 @@ def fact_order(exports: Exports) -> DataFrame:
     )
 
 
+def order_stores(exports: Exports) -> DataFrame:
+    """The store of every order, from its latest version: (order_id, location_id).
+
+    Equal to those two columns of the order fact, but the version pick runs
+    over three narrow columns instead of whole typed rows, so reports that
+    only need an order's store do not read the whole order export.
+    """
+    rows = exports.orders.select("order_id", "location_id", "business_day", "line_no")
+    return latest_version(rows, ["order_id"]).select("order_id", "location_id")
+
+
 def fact_order_lines(orders: DataFrame) -> DataFrame:
     """Every order export row typed as the order fact, with its version columns."""
     lines = order_lines(orders)
@@ -211,32 +222,40 @@ def fact_payment(exports: Exports) -> DataFrame:
     return latest_version(typed, ["payment_id"]).drop("business_day", "line_no")
 
 
-def fact_order_item(exports: Exports) -> DataFrame:
-    """One typed row per item selection on loadable days."""
+ORDER_ITEM_COLUMNS = (
+    "item_selection_id",
+    "order_id",
+    "check_id",
+    "menu_item_id",
+    "menu_item_name",
+    "sales_category",
+    "gross_price",
+    "discount",
+    "net_price",
+    "qty",
+    "tax",
+    "voided",
+    "deferred",
+    "tax_exempt",
+    "tax_mode",
+    "dining_option_tax",
+    "location_id",
+    "business_date",
+)
+
+
+def fact_order_item(exports: Exports, columns: Sequence[str] = ORDER_ITEM_COLUMNS) -> DataFrame:
+    """One typed row per item selection on loadable days.
+
+    ``columns`` narrows the fact to what a report needs; the latest version
+    is the same row whichever columns are carried, and the version pick then
+    reads only those columns from the export.
+    """
     lines = item_lines(exports.loadable().items)
-    typed = lines.select(
-        "item_selection_id",
-        "order_id",
-        "check_id",
-        "menu_item_id",
-        "menu_item_name",
-        "sales_category",
-        "gross_price",
-        "discount",
-        "net_price",
-        "qty",
-        "tax",
-        "voided",
-        "deferred",
-        "tax_exempt",
-        "tax_mode",
-        "dining_option_tax",
-        "location_id",
-        "business_date",
-        "business_day",
-        "line_no",
-    )
-    return latest_version(typed, ["item_selection_id"]).drop("business_day", "line_no")
+    keep = ["item_selection_id", *[c for c in columns if c != "item_selection_id"]]
+    version = [c for c in APPLY_ORDER if c not in keep]
+    typed = lines.select(*keep, *version)
+    return latest_version(typed, ["item_selection_id"]).select(*keep)
 
 
 def modifiers_with_items(exports: Exports) -> DataFrame:

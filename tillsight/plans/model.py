@@ -120,9 +120,10 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 def menu_leaders(spark: SparkSession, root: str) -> DataFrame:
     """Each store's top five menu items by quantity then sales over the past year."""
     ex = exports(spark, root)
+    items = model.fact_order_item(ex, ("order_id", "menu_item_id", "qty", "net_price", "business_date"))
     return sales.menu_leaders(
-        model.fact_order_item(ex),
-        model.fact_order(ex),
+        items,
+        model.order_stores(ex),
         model.dim_menu_item(ex),
         as_of=MENU_AS_OF,
         lookback_days=MENU_LOOKBACK_DAYS,

@@ -83,8 +83,10 @@ def single_day_dashboard(spark: SparkSession, root: str) -> DataFrame:
     payments = payment_lines(filters.filter_date_preset(t.payment_exports, newest, "latest"))
     items = item_lines(filters.filter_date_preset(t.item_exports, newest, "latest"))
     ex = model.Exports.from_tables(t)
-    order_fact = model.fact_order(ex)
-    item_fact = model.fact_order_item(ex)
+    order_fact = model.order_stores(ex)
+    item_fact = model.fact_order_item(
+        ex, ("order_id", "menu_item_id", "qty", "net_price", "business_date")
+    )
     # Per store: item facts from the week before its newest day, no upper bound.
     window = newest.select(
         "location_id", F.date_sub("newest_date", DASHBOARD_LOOKBACK_DAYS).alias("_start")
