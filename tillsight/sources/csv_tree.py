@@ -29,7 +29,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tillsight.functions.parse import nullify
 
@@ -61,8 +61,157 @@ ORDER_HEADERS = {
     "Order Source": "order_source",
 }
 
+# Vendor header of the payment export and the column each header feeds.
+PAYMENT_HEADERS = {
+    "Location": "location",
+    "Payment Id": "payment_id",
+    "Order Id": "order_id",
+    "Order #": "order_no",
+    "Paid Date": "paid_date",
+    "Order Date": "order_date",
+    "Check Id": "check_id",
+    "Check #": "check_no",
+    "Tab Name": "tab_name",
+    "Server": "server",
+    "Dining Option": "dining_option",
+    "House Acct #": "house_acct",
+    "Amount": "amount",
+    "Tip": "tip",
+    "Gratuity": "gratuity",
+    "Total": "total",
+    "Swiped Card Amount": "swiped_amount",
+    "Keyed Card Amount": "keyed_amount",
+    "Amount Tendered": "amount_tendered",
+    "Refunded": "refunded",
+    "Refund Date": "refund_date",
+    "Refund Amount": "refund_amount",
+    "Refund Tip Amount": "refund_tip_amount",
+    "Void User": "void_user",
+    "Void Date": "void_date",
+    "Status": "status",
+    "Type": "payment_type",
+    "Card Type": "card_type",
+    "Other Type": "other_type",
+    "Email": "email",
+    "Phone": "phone",
+    "Last 4 Card Digits": "card_last4",
+    "Source": "source",
+    "Last 4 Gift Card Digits": "gift_last4",
+    "First 5 Gift Card Digits": "gift_first5",
+}
+
+# Vendor header of the item export and the column each header feeds.
+ITEM_HEADERS = {
+    "Item Selection Id": "item_selection_id",
+    "Order Id": "order_id",
+    "Order #": "order_no",
+    "Check Id": "check_id",
+    "Item Id": "item_id",
+    "Menu Item": "menu_item",
+    "Menu Subgroup(s)": "menu_subgroups",
+    "Menu Group": "menu_group",
+    "Menu": "menu",
+    "Sales Category": "sales_category",
+    "Dining Option": "dining_option",
+    "Tab Name": "tab_name",
+    "Gross Price": "gross_price",
+    "Discount": "discount",
+    "Net Price": "net_price",
+    "Qty": "qty",
+    "Tax": "tax",
+    "Void?": "void_flag",
+    "Deferred": "deferred",
+    "Tax Exempt": "tax_exempt",
+    "Tax Inclusion Option": "tax_inclusion",
+    "Dining Option Tax": "dining_option_tax",
+}
+
+# Vendor header of the modifier export and the column each header feeds.
+MODIFIER_HEADERS = {
+    "Order Id": "order_id",
+    "Order #": "order_no",
+    "Sent Date": "sent_date",
+    "Check Id": "check_id",
+    "Dining Option": "dining_option",
+    "Item Selection Id": "item_selection_id",
+    "Modifier Id": "modifier_id",
+    "Master Id": "master_id",
+    "Modifier": "modifier",
+    "Option Group ID": "option_group_id",
+    "Option Group Name": "option_group_name",
+    "Parent Menu Selection Item ID": "parent_item_id",
+    "Parent Menu Selection": "parent_selection",
+    "Sales Category": "sales_category",
+    "Gross Price": "gross_price",
+    "Discount": "discount",
+    "Net Price": "net_price",
+    "Qty": "qty",
+    "Void?": "void_flag",
+    "Void Reason": "void_reason",
+}
+
+# Vendor header of the time-entry export and the column each header feeds.
+TIME_HEADERS = {
+    "Location": "location",
+    "Location Code": "location_code",
+    "Id": "entry_id",
+    "Employee Id": "employee_id",
+    "Employee": "employee",
+    "Job Title": "job_title",
+    "In Date": "in_date",
+    "Out Date": "out_date",
+    "Auto Clock-out": "auto_clock_out",
+    "Total Hours": "total_hours",
+    "Unpaid Break Time": "unpaid_break",
+    "Paid Break Time": "paid_break",
+    "Payable Hours": "payable_hours",
+    "Cash Tips Declared": "cash_tips",
+    "Non Cash Tips": "non_cash_tips",
+    "Wage": "wage",
+    "Regular Hours": "regular_hours",
+    "Overtime Hours": "overtime_hours",
+    "Total Pay": "total_pay",
+}
+
+# Vendor header of the cash-drawer export and the column each header feeds.
+CASH_HEADERS = {
+    "Location": "location",
+    "Entry Id": "entry_id",
+    "Created Date": "created_date",
+    "Action": "action",
+    "Amount": "amount",
+    "Cash Drawer": "cash_drawer",
+    "Payout Reason": "payout_reason",
+    "No Sale Reason": "no_sale_reason",
+    "Comment": "comment",
+    "Employee": "employee",
+    "Employee 2": "employee2",
+}
+
+# Export file, the table it feeds and its header map.
+EXPORTS = {
+    "OrderDetails": ("order_exports", ORDER_HEADERS),
+    "ItemSelectionDetails": ("item_exports", ITEM_HEADERS),
+    "PaymentDetails": ("payment_exports", PAYMENT_HEADERS),
+    "ModifiersSelectionDetails": ("modifier_exports", MODIFIER_HEADERS),
+    "TimeEntries": ("time_exports", TIME_HEADERS),
+    "CashEntries": ("cash_exports", CASH_HEADERS),
+}
+
 # Export columns that hold numeric ids.
-ID_COLUMNS = ("order_id", "payment_id", "check_id", "item_selection_id", "entry_id")
+ID_COLUMNS = (
+    "order_id",
+    "payment_id",
+    "check_id",
+    "item_selection_id",
+    "entry_id",
+    "item_id",
+    "modifier_id",
+    "master_id",
+    "option_group_id",
+    "parent_item_id",
+    "employee_id",
+)
 
 # Text fields read per row; a row may be wider than its header by this margin.
 WIDTH = 96
@@ -157,16 +306,29 @@ def read_export_tree(
             parts.append(_bind(_scan(spark, paths, encoding), headers))
     if not parts:
         fields = [StructField(c, StringType()) for c in ("location_id", "business_day")]
-        schema = StructType(fields).add("line_no", "int")
+        fields.append(StructField("line_no", IntegerType()))
         for name in headers.values():
-            schema = schema.add(name, "bigint" if name in ID_COLUMNS else "string")
-        return spark.createDataFrame([], schema)
+            fields.append(StructField(name, LongType() if name in ID_COLUMNS else StringType()))
+        return spark.createDataFrame([], StructType(fields))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def read_export_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All six exports of a tree as export tables, ready for the model and the load.
+
+    The result maps table names (``order_exports`` ...) to DataFrames with
+    the table columns: ``location_id``, ``business_day``, ``line_no`` and the
+    export's own columns, ids as bigint and everything else as text.
+    """
+    return {
+        table: read_export_tree(spark, root, export, headers)
+        for export, (table, headers) in EXPORTS.items()
+    }
+
+
 def order_export_columns(df: DataFrame) -> DataFrame:
     """Order export rows in the column order of the order export table."""
     return df.select(
