@@ -108,8 +108,11 @@ def start_daily_sales(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         staging = f"{table_path}_staging/{batch_id}"
+        # One row per store and day: partitions by month stay few and large,
+        # and a key never changes month, so a batch rewrites only its months.
+        rows = batch.withColumn("business_month", F.trunc("business_date", "month"))
         warehouse.upsert_by_key(
-            spark, table_path, batch, ["location_id", "business_date"], "business_date", staging
+            spark, table_path, rows, ["location_id", "business_date"], "business_month", staging
         )
         warehouse.remove_own_folder(spark, staging)
 
