@@ -11,18 +11,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Taken from ``spark.checkpoint.dir``, which a cluster points at shared
-    storage. Only a local session without that setting gets a fresh local
-    folder; on a cluster the setting is required, because a machine-local
-    folder would not survive the loss of an executor.
+    storage, or from the checkpoint folder already set on the context. Only
+    a local session with neither gets a fresh local folder; on a cluster the
+    setting is required, because a machine-local folder would not survive
+    the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    root = tempfile.mkdtemp(prefix="tillsight-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
