@@ -39,11 +39,13 @@ def number_rows(
     name: str = "seq",
     preceding_sum: str = "preceding_sum",
     partitions: int | None = None,
+    number_type: str = "int",
 ) -> DataFrame:
     """Add a 1-based position ``name`` within ``key`` following ``order``.
 
     With ``value`` also add ``preceding_sum``: the sum of ``value`` over the
-    rows before this one in the same key (0 for the first row).
+    rows before this one in the same key (0 for the first row). Ask for
+    ``number_type="long"`` where one key can hold more than two billion rows.
     """
     key = list(key)
     sort_cols = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -79,7 +81,7 @@ def number_rows(
     blocks = blocks.select(*offsets)
     joined = ordered.join(blocks, ["_pid", *key], "inner")
     out = joined.withColumn(
-        name, (F.col("_rows_before") + F.col("_rid") - F.col("_first") + 1).cast("int")
+        name, (F.col("_rows_before") + F.col("_rid") - F.col("_first") + 1).cast(number_type)
     )
     if value is not None:
         in_block = Window.partitionBy("_pid", *key).orderBy("_rid").rowsBetween(
