@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.rows import staged
-from tillsight.llm.tokenizing import default_tokenizer, encoder, read_definition
+from tillsight.llm.tokenizing import default_tokenizer, encoder, read_definition, small_batches
 from tillsight.operators.sequence import number_rows
 
 SEQUENCE_TOKENS = 2048
@@ -59,7 +59,7 @@ def token_pieces(
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, bounds = encoder(definition.value).encode_with_end(batch.column(1), END_ID)
             pieces = -(-np.diff(bounds) // max_tokens)
             doc = np.repeat(np.arange(batch.num_rows), pieces)
@@ -193,7 +193,8 @@ def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     however it is partitioned; rows that agree in all columns are
     interchangeable. An empty input gives an empty result.
     """
-    ranked = staged(number_rows(pieces, ["length"], ["doc_id", "piece", "start", "ids_crc32"], name="place", number_type="long"))
+    # Numbering reads its input twice, to find ranges and to deal rows out by them.
+    ranked = staged(number_rows(staged(pieces), ["length"], ["doc_id", "piece", "start", "ids_crc32"], name="place", number_type="long"))
     histogram = {r[0]: r[1] for r in ranked.groupBy("length").count().collect()}
     runs = pieces.sparkSession.sparkContext.broadcast(places(plan_sequences(histogram, max_tokens)))
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.rows import staged
-from tillsight.llm.tokenizing import default_tokenizer, encoder, read_definition
+from tillsight.llm.tokenizing import default_tokenizer, encoder, read_definition, small_batches
 from tillsight.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
@@ -85,7 +85,7 @@ def token_sequences(docs: DataFrame, id_column: str, text_column: str, tokenizer
             )
 
         batch_type = None
-        for batch in batches:
+        for batch in small_batches(batches):
             batch_type = batch.schema.types[0]
             ids, bounds = encoder(definition.value).encode_with_end(batch.column(1), END_ID)
             if len(ids) and ids.max() > np.iinfo(ID_TYPE).max:

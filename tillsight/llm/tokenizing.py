@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words one Python process remembers, some 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+# Bytes of text encoded at once; the arrays for it take some twenty times as much.
+TEXT_BYTES = 6_000_000
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -32,6 +35,18 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``TEXT_BYTES`` in column number ``text``, or one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + TEXT_BYTES, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 class WordEncoder:
     """Encodes Arrow arrays of text with one tokenizer, remembering words."""
 
