@@ -22,9 +22,11 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.rows import staged
@@ -36,6 +38,7 @@ SHARD_RECORDS = 4096
 END_ID = 0
 # Every id fits 16 bits, little-endian.
 ID_TYPE = np.dtype("<u2")
+END_MARK = np.array([END_ID], ID_TYPE).tobytes()
 ROUNDS = 6
 
 
@@ -59,7 +62,11 @@ def feistel_slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 
 
 def token_sequences(docs: DataFrame, id_column: str, text_column: str, tokenizer: str, length: int) -> DataFrame:
-    """Sequences of ``length`` ids: task, at (place in the task), first_doc, last_doc, n_tokens, ids."""
+    """Sequences of ``length`` ids and an end mark.
+
+    Columns: task, at (place in the task), first_doc, last_doc, n_tokens,
+    ids_crc32 and ids, compressed and without the end mark.
+    """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
     id_type = docs.schema[id_column].dataType.simpleString()
 
@@ -72,6 +79,7 @@ def token_sequences(docs: DataFrame, id_column: str, text_column: str, tokenizer
             begin = np.arange(count) * length
             used = np.minimum(begin + length, ends[-1] if len(ends) else 0)
             names = [d for d, _ in owners]
+            records = [ids[b : b + length].tobytes() for b in begin]
             first, last = np.searchsorted(ends, begin, "right"), np.searchsorted(ends, used - 1, "right")
             return pa.RecordBatch.from_pydict(
                 {
@@ -80,11 +88,12 @@ def token_sequences(docs: DataFrame, id_column: str, text_column: str, tokenizer
                     "first_doc": pa.array([names[k] for k in first], batch_type),
                     "last_doc": pa.array([names[k] for k in last], batch_type),
                     "n_tokens": pa.array(used - begin, pa.int32()),
-                    "ids": pa.array([ids[b : b + length].tobytes() for b in begin], pa.binary()),
+                    "ids_crc32": pa.array([zlib.crc32(r + END_MARK) for r in records], pa.int64()),
+                    "ids": pa.array(map(compressor.compress, records), pa.binary()),
                 }
             )
 
-        batch_type = None
+        batch_type, compressor = None, zstandard.ZstdCompressor(level=3)
         for batch in small_batches(batches):
             batch_type = batch.schema.types[0]
             ids, bounds = encoder(definition.value).encode_with_end(batch.column(1), END_ID)
@@ -101,7 +110,7 @@ def token_sequences(docs: DataFrame, id_column: str, text_column: str, tokenizer
         if len(held):
             yield sequences(1, np.concatenate([held, np.full(length - len(held), END_ID, ID_TYPE)]))
 
-    schema = f"task int, at long, first_doc {id_type}, last_doc {id_type}, n_tokens int, ids binary"
+    schema = f"task int, at long, first_doc {id_type}, last_doc {id_type}, n_tokens int, ids_crc32 long, ids binary"
     return docs.select(id_column, text_column).mapInArrow(cut, schema)
 
 
@@ -125,38 +134,35 @@ def write_shards(
     mark. An empty table gives no shards.
     """
     sequences = staged(token_sequences(docs, id_column, text_column, tokenizer or default_tokenizer(), length - 1))
-    sizes = sequences.groupBy("task").count()
-    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
-    total = sequences.count()
-    stride = length * ID_TYPE.itemsize
+    # One number per task that cut sequences: how many came before its own.
+    sizes = dict(sequences.groupBy("task").count().collect())
+    starts = np.zeros(max(sizes, default=0) + 1, np.int64)
+    total = 0
+    for task in sorted(sizes):
+        starts[task] = total
+        total += sizes[task]
 
     @F.pandas_udf("long")
-    def slot_of(number):
-        import pandas as pd
+    def slot_of(task: pd.Series, at: pd.Series) -> pd.Series:
+        return pd.Series(feistel_slots(starts[task.to_numpy()] + at.to_numpy(), total, key))
 
-        return pd.Series(feistel_slots(number.to_numpy(), total, key))
+    @F.pandas_udf("binary")
+    def unpacked(ids: pd.Series) -> pd.Series:
+        return ids.map(zstandard.ZstdDecompressor().decompress)
 
-    placed = sequences.join(starts, "task").withColumn("slot", slot_of(F.col("start") + F.col("at"))).drop("task", "at", "start")
-    placed = placed.withColumn("shard", F.expr(f"slot div {records}"))
-    shards = max(1, -(-total // records))
+    placed = sequences.withColumn("slot", slot_of("task", "at")).withColumn("shard", F.expr(f"slot div {records}"))
     (
-        placed.select("shard", "slot", F.col("ids").cast("string").alias("value"))
-        .repartitionByRange(shards, "shard")
+        placed.select("shard", "slot", "ids")
+        .repartitionByRange(max(1, -(-total // records)), "shard")
+        .select("shard", "slot", unpacked("ids").cast("string").alias("value"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", "value")
         .write.partitionBy("shard")
-        .option("lineSep", "\0\0")
+        .option("lineSep", END_MARK.decode())
         .text(path)
     )
-
-    @F.pandas_udf("long")
-    def checksum(ids):
-        return ids.map(lambda x: zlib.crc32(x + b"\0\0"))
-
-    return placed.select(
-        "slot", "shard", (F.col("slot") % records * stride).alias("byte_offset"), "n_tokens", "first_doc", "last_doc", checksum("ids").alias("ids_crc32")
-    )
+    offset = F.col("slot") % records * (length * ID_TYPE.itemsize)
+    return placed.select("slot", "shard", offset.alias("byte_offset"), "n_tokens", "first_doc", "last_doc", "ids_crc32")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
