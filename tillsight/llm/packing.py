@@ -79,6 +79,7 @@ def token_pieces(
                 columns.append(pa.array(parts, pa.binary()))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
+        pa.default_memory_pool().release_unused()
 
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
     return docs.select(id_column, text_column).mapInArrow(cut, schema + (", ids binary" if with_ids else ""))

@@ -18,11 +18,11 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.rows import boxed, unboxed
+from tillsight.llm.rows import boxed, staged, unboxed
 
 # Labelled documents used for fitting, chosen by a hash of their ids.
 SAMPLE_DOCUMENTS = 10_000
@@ -58,10 +58,11 @@ class TextModel:
         """Probability of good quality of each text."""
         weights = np.array(self.weights)
 
-        @F.pandas_udf("double")
-        def score(texts: pd.Series) -> pd.Series:
-            found = np.array([[*measures(t), 1.0] for t in texts]).reshape(-1, MEASURES + 1)
-            return pd.Series(1 / (1 + np.exp(-np.clip(found @ weights, -STRONGEST, STRONGEST))))
+        # Arrow hands over one text at a time; pandas would hold all of a batch as objects.
+        @F.arrow_udf("double")
+        def score(texts: pa.Array) -> pa.Array:
+            found = np.array([[*measures(t.as_py()), 1.0] for t in texts]).reshape(-1, MEASURES + 1)
+            return pa.array(1 / (1 + np.exp(-np.clip(found @ weights, -STRONGEST, STRONGEST))))
 
         return score(text)
 
@@ -84,9 +85,9 @@ def fit_text_model(
     # The sample's size is fixed, so it can go to every task.
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
 
-    @F.pandas_udf("array<double>")
-    def measured(values: pd.Series) -> pd.Series:
-        return values.map(measures, na_action=None)
+    @F.arrow_udf("array<double>")
+    def measured(values: pa.Array) -> pa.Array:
+        return pa.array([measures(v.as_py()) for v in values], pa.list_(pa.float64()))
 
     rows = texts.join(F.broadcast(chosen), "id").select("label", measured("text")).collect()
     good, found = np.array([r[0] for r in rows]), np.array([[*r[1], 1.0] for r in rows]).reshape(-1, MEASURES + 1)
@@ -124,7 +125,9 @@ def prior_strength(groups: DataFrame, mean: Column) -> float:
 
 def site_quality(scored: DataFrame) -> tuple[DataFrame, float]:
     """Estimates per (host, path) and the corpus mean, from rows of host, path and p."""
+    # One row per path from here on; the texts are read once.
     paths = scored.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("total"), F.sum(F.col("p") * F.col("p")).alias("squares"))
+    paths = staged(paths)
     hosts = paths.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")])
     every = hosts.agg(F.sum("total") / F.sum("n")).first()[0]
     mean = min(max(every if every is not None else 0.5, 0.001), 0.999)
