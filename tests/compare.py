@@ -12,6 +12,11 @@ from collections import Counter
 import duckdb
 
 
+def table_dir(name: str) -> str:
+    """The folder of one set of test tables, such as sf0.001 or odd."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duckdb_rows(root: str, sql: str):
     """Run ``sql`` in DuckDB with every table under ``root`` registered as a view."""
     con = duckdb.connect()

@@ -1,20 +1,12 @@
-"""Shared fixtures: a local Spark session and the test table folders."""
+"""Shared fixtures: a local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-# Folder holding sf0.001, sf0.01, sf0.1 and odd (set by the environment).
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def table_dir(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from compare import table_dir
 from tillsight.operators import audit, sales
 from tillsight.operators.typing import order_lines
 from tillsight.plans import guests as guest_plans

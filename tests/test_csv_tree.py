@@ -81,3 +81,15 @@ def test_a_tree_feeds_all_six_export_tables(spark, scratch):
     assert exports.loadable().payments.count() == 1
     assert tables["item_exports"].count() == 0
     assert tables["time_exports"].columns[:3] == ["location_id", "business_day", "line_no"]
+
+
+def test_wide_files_unnamed_cells_and_foreign_folders(spark, scratch):
+    # Made-up rows for the test.
+    wide = ",".join([f"Extra {n}" for n in range(120)] + ["Order Id", "Amount"])
+    _write(scratch, "7", "20250301", "OrderDetails", f"{wide}\n{'x,' * 120}11,1.00\n".encode())
+    _write(scratch, "7", "20250302", "OrderDetails", b"Order Id,,Amount\n12,kept,2.00\n13,,3.00\n")
+    surplus = b"Order Id,Amount\n14,4.00\n15,5.00,surplus\n16,6.00,,surplus\n17,7.00,,,,surplus\n"
+    _write(scratch, "7", "20250303", "OrderDetails", surplus)
+    _write(scratch, "backup", "old", "OrderDetails", b"Order Id,Amount\n99,9.00\n")
+    rows = {r.order_id: (r.business_day, r.amount) for r in read_export_tree(spark, scratch).collect()}
+    assert rows == {11: ("20250301", "1.00"), 12: ("20250302", "2.00"), 13: ("20250302", "3.00"), 14: ("20250303", "4.00")}

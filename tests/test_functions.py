@@ -123,3 +123,9 @@ def test_minute_label(spark):
 @pytest.mark.parametrize("text", ["02/09/25 11:23 AM", "2/9/2025 11:23 am"])
 def test_time_variants(spark, text):
     assert _one_column(spark, [text], to_wallclock) == [dt.datetime(2025, 2, 9, 11, 23)]
+
+
+def test_wall_clock_text_keeps_its_minute_in_any_zone(spark):
+    # The session's zone skips from 2:00 to 3:00 on this night.
+    rows = spark.createDataFrame([("3/9/25 2:30 AM",), ("2025-01-01 10:00:59",), ("2025-01-01 10:00:60",)], "t string")
+    assert [r[0] for r in rows.select(minute_label(to_wallclock("t"))).collect()] == ["2025-03-09 02:30", "2025-01-01 10:00", None]

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from compare import table_dir
 from tillsight.operators import sales
 from tillsight.operators.model import Exports
 from tillsight.operators.typing import order_lines

@@ -12,7 +12,7 @@ import importlib
 import pytest
 
 from compare import assert_same_rows
-from conftest import table_dir
+from compare import table_dir
 
 MODULES = ("sales", "typing", "guests", "model", "catalog", "reports", "warehouse")
 

@@ -22,7 +22,8 @@ def dollars_cents(c: str | Column) -> Column:
 
 def minute_label(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm`` on a 24-hour clock; null stays null."""
-    return F.date_format(as_column(c), "yyyy-MM-dd HH:mm")
+    # The timestamp's own text: formatting functions go through the session's time zone.
+    return F.substring(as_column(c).cast("string"), 1, 16)
 
 
 def plain_fixed(c: str | Column, digits: int) -> Column:

@@ -123,7 +123,8 @@ def to_wallclock(c: str | Column) -> Column:
         iso(3).try_cast("int"),
         iso(4).try_cast("int"),
         iso(5).try_cast("int"),
-        iso(6).try_cast("int"),
+        # Second 60 would roll over into the next minute.
+        F.when(iso(6).try_cast("int") < 60, iso(6).try_cast("int")),
     )
     return F.when(t.rlike(_US_STAMP), us_stamp).when(t.rlike(_ISO_STAMP), iso_stamp)
 

@@ -425,9 +425,9 @@ def day_checks(exports: Exports) -> DataFrame:
         F.col("p.status").alias("status"),
         F.col("p.paid_at").alias("paid_at"),
         F.col("p.closed_at").alias("closed_at"),
-        F.col("p.amount").cast("decimal(12,2)").alias("amount"),
-        F.col("p.tip").cast("decimal(12,2)").alias("tip"),
-        F.col("p.gratuity").cast("decimal(12,2)").alias("gratuity"),
+        F.col("p.amount").try_cast("decimal(12,2)").alias("amount"),
+        F.col("p.tip").try_cast("decimal(12,2)").alias("tip"),
+        F.col("p.gratuity").try_cast("decimal(12,2)").alias("gratuity"),
     )
     checked = merged.join(_day_orders(exports), [*DAY, "order_id"], "left")
     return checked.withColumn(

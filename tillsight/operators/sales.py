@@ -182,7 +182,13 @@ def menu_leaders(
     if location_id is not None:
         orders = orders.where(F.col("location_id") == location_id)
     names = menu_dim.select("menu_item_id", "menu_item_name")
-    joined = items.join(orders, "order_id", "inner").join(names, "menu_item_id", "left")
+    # Summed per item before names join: one dish may hold a tenth of all rows.
+    per_item = (
+        items.join(orders, "order_id", "inner")
+        .groupBy("location_id", "menu_item_id")
+        .agg(F.sum("qty").alias("qty"), F.sum("net_price").alias("net_price"))
+    )
+    joined = per_item.join(names, "menu_item_id", "left")
     label = F.coalesce(F.col("menu_item_name"), F.lit("Unknown Item")).alias("label")
     per_label = joined.groupBy("location_id", label).agg(
         F.sum("qty").cast("decimal(20,2)").alias("quantity"),

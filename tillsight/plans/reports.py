@@ -12,9 +12,8 @@ from tillsight.plans import sqltext as s
 from tillsight.plans.typing import first_store
 from tillsight.sources.tables import Tables
 
-# The performance report's period, counted back from each store's newest
-# folder; the dashboards open on the most recent day.
-REPORT_PRESET = "latest"
+# The performance report's period: every day exported so far.
+REPORT_PRESET = "all"
 SEARCH_PATTERN = "dine in|kiosk"
 DASHBOARD_LOOKBACK_DAYS = 7
 
@@ -44,8 +43,7 @@ def performance_report(spark: SparkSession, root: str, preset: str = REPORT_PRES
     """Every store's performance over a date preset: KPIs, trends, mixes, top items, insight.
 
     The preset is counted back from each store's newest export folder; the
-    orders, payments and items of that period are typed once and shared by
-    all sections.
+    orders, payments and items of that period feed all sections.
     """
     t = Tables(spark, root)
     newest = filters.newest_days(*t.exports().values())

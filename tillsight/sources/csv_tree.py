@@ -213,29 +213,35 @@ ID_COLUMNS = (
     "employee_id",
 )
 
-# Text fields read per row; a row may be wider than its header by this margin.
-WIDTH = 96
+# Text fields read per row beyond the widest header, to tell over-long rows.
+SURPLUS = 32
 
 _PATH_PARTS = r"/([0-9]+)/([0-9]{8})/[^/]+$"
 
 
 def list_export_files(spark: SparkSession, root: str, export: str) -> DataFrame:
-    """Every ``<export>.csv`` under ``root`` with its size and whether it is valid UTF-8."""
+    """Every ``<store>/<day>/<export>.csv`` under ``root``: path, length, utf8 and header_fields.
+
+    ``utf8`` says whether the file is valid UTF-8; ``header_fields`` is at least
+    the number of fields in its first line. Files in other folders don't count.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", f"{export}.csv")
         .load(root)
     )
-    return files.select(
+    content = F.col("content").cast("string")
+    return files.where(F.col("path").rlike(_PATH_PARTS)).select(
         "path",
         "length",
-        F.is_valid_utf8(F.col("content").cast("string")).alias("utf8"),
+        F.is_valid_utf8(content).alias("utf8"),
+        (F.regexp_count(F.substring_index(content, "\n", 1), F.lit(",")) + 1).alias("header_fields"),
     )
 
 
-def _scan(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(WIDTH)])
+def _scan(spark: SparkSession, paths: list[str], encoding: str, width: int) -> DataFrame:
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
     return (
         spark.read.schema(schema)
         .option("header", "false")
@@ -248,7 +254,7 @@ def _scan(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
         .select(
             F.col("_metadata.file_path").alias("_file"),
             F.monotonically_increasing_id().alias("_rid"),
-            F.array(*[F.col(f"_c{i}") for i in range(WIDTH)]).alias("_fields"),
+            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_fields"),
         )
     )
 
@@ -268,10 +274,12 @@ def _bind(raw: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         "_file",
         "_header_rid",
         header.alias("_header"),
-        F.size(F.filter(header, lambda h: h.isNotNull())).alias("_width"),
+        # Cells without a name count up to the last one that has one.
+        F.array_max(F.transform(header, lambda h, i: F.when(h.isNotNull(), i + 1))).alias("_width"),
     )
     rows = raw.join(first, "_file", "inner").where(F.col("_rid") != F.col("_header_rid"))
-    over_long = F.try_element_at("_fields", (F.col("_width") + 1).cast("int")).isNotNull()
+    beyond = F.slice("_fields", F.col("_width") + 1, F.size("_fields"))
+    over_long = F.exists(beyond, lambda field: field.isNotNull())
     rows = rows.where(~over_long)
     cols = [
         F.regexp_extract("_file", _PATH_PARTS, 1).alias("location_id"),
@@ -300,10 +308,11 @@ def read_export_tree(
     """
     files = [r for r in list_export_files(spark, root, export).collect() if r["length"] > 0]
     parts = []
+    width = max((r["header_fields"] for r in files), default=0) + SURPLUS
     for utf8, encoding in ((True, "UTF-8"), (False, "ISO-8859-1")):
         paths = [r["path"] for r in files if bool(r["utf8"]) == utf8]
         if paths:
-            parts.append(_bind(_scan(spark, paths, encoding), headers))
+            parts.append(_bind(_scan(spark, paths, encoding, width), headers))
     if not parts:
         fields = [StructField(c, StringType()) for c in ("location_id", "business_day")]
         fields.append(StructField("line_no", IntegerType()))
