@@ -355,3 +355,70 @@ def customer_profile(
             "loyalty_points",
         )
     )
+
+
+def guest_retention(customers: DataFrame, orders: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per month of first order and later 30-day period: the share of guests who ordered again.
+
+    A period counts a guest only once its last day lies before ``as_of``.
+    """
+    as_of_col = F.lit(str(as_of)).cast("date")
+    # One row per guest and day, so a guest's window is bounded by the calendar.
+    days = _known(orders, customers).where(F.col("order_date") < as_of_col).select("customer_id", "order_date").distinct()
+    first = F.min("order_date").over(Window.partitionBy("customer_id"))
+    visits = days.withColumn("_first", first).select(
+        "customer_id",
+        F.trunc("_first", "MM").alias("cohort_month"),
+        F.floor(F.datediff("order_date", "_first") / 30).cast("int").alias("period"),
+        F.floor(F.datediff(as_of_col, "_first") / 30).cast("int").alias("_complete"),
+    ).where(F.col("period") < F.col("_complete")).distinct()
+    # Every guest orders in period 0, whose rows therefore count the guests.
+    sizes = visits.where(F.col("period") == 0).groupBy("cohort_month", "_complete").agg(F.count(F.lit(1)).alias("customers"))
+    due = sizes.select(
+        "cohort_month", F.explode(F.sequence(F.lit(0), F.col("_complete") - 1)).alias("period"), "customers"
+    ).groupBy("cohort_month", "period").agg(F.sum("customers").alias("customers"))
+    back = visits.groupBy("cohort_month", "period").agg(F.count(F.lit(1)).alias("returning"))
+    returning = F.coalesce("returning", F.lit(0)).cast("bigint")
+    return due.join(back, ["cohort_month", "period"], "left").select(
+        "cohort_month", "period", "customers", returning.alias("returning"), (returning / F.col("customers")).alias("retention")
+    )
+
+
+def guest_detail_pages(customers: DataFrame, orders: DataFrame, stores: DataFrame, k: int = 4) -> DataFrame:
+    """One row per customer with everything their page shows, as arrays.
+
+    ``channels`` lists the busiest first; ``activity`` (the first ``k`` orders),
+    ``order_history`` and ``ledger`` run from the oldest order. A customer
+    without orders has empty arrays. The order list is numbered once for all three.
+    """
+    channels = customer_channel_share(customers, orders).groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("orders")).alias("_rank"), "order_type", "orders", "percentage"))).alias("_channels")
+    )
+    rows = orders.join(customers.select("customer_id", "loyalty_points"), "customer_id").withColumn(
+        "points", F.floor("amount").cast("bigint")
+    )
+    places = stores.select("location_id", "address", F.col("name").alias("location_name"))
+    listed = number_rows(rows, ["customer_id"], _oldest_first(), value="points").join(places, "location_id", "left")
+    balance = (F.col("loyalty_points") - F.col("preceding_sum")).cast("bigint").alias("balance")
+    details = ["order_id", "order_date", "order_type", "amount", "address", "server", "tip_percent", "points", balance, "location_name"]
+    lists = listed.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("seq", *details))).alias("_orders"))
+
+    def part(source: str | Column, *names: str) -> Column:
+        entries = F.transform(source, lambda e: F.struct(*[e[n].alias(n) for n in names]))
+        return F.coalesce(entries, F.array())
+
+    return (
+        customers.select("customer_id", "member_number", "loyalty_status", "loyalty_points")
+        .join(channels, "customer_id", "left")
+        .join(lists, "customer_id", "left")
+        .select(
+            "customer_id",
+            "member_number",
+            "loyalty_status",
+            "loyalty_points",
+            part("_channels", "order_type", "orders", "percentage").alias("channels"),
+            part(F.slice("_orders", 1, k), "order_id", "order_date", "order_type", "amount").alias("activity"),
+            part("_orders", "order_id", "order_type", "address", "server", "amount", "tip_percent", "order_date").alias("order_history"),
+            part("_orders", "order_id", "order_date", "points", "balance", "location_name").alias("ledger"),
+        )
+    )

@@ -108,6 +108,17 @@ def first_row_latest_day(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return latest_version(df, key, ("business_day", "location_id", -F.col("line_no")))
 
 
+def latest_facts(typed: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The latest version of every ``key``, with all fact columns or only ``columns``.
+
+    The same row wins whichever columns are carried; a report that names the
+    few it needs reads only those from the export.
+    """
+    keep = [key, *[c for c in columns or typed.columns if c not in (key, "business_day", "line_no")]]
+    version = [c for c in APPLY_ORDER if c not in keep]
+    return latest_version(typed.select(*keep, *version), [key]).select(*keep)
+
+
 # ---------------------------------------------------------------------------
 # Loadable days
 
@@ -136,11 +147,9 @@ def loadable_days(exports: Exports) -> DataFrame:
 # Facts
 
 
-def fact_order(exports: Exports) -> DataFrame:
+def fact_order(exports: Exports, columns: Sequence[str] = ()) -> DataFrame:
     """One typed row per order; the latest exported version wins."""
-    return latest_version(fact_order_lines(exports.orders), ["order_id"]).drop(
-        "business_day", "line_no"
-    )
+    return latest_facts(fact_order_lines(exports.orders), "order_id", columns)
 
 
 def order_stores(exports: Exports) -> DataFrame:
@@ -188,7 +197,7 @@ def fact_order_lines(orders: DataFrame) -> DataFrame:
     return typed
 
 
-def fact_payment(exports: Exports) -> DataFrame:
+def fact_payment(exports: Exports, columns: Sequence[str] = ()) -> DataFrame:
     """One typed row per payment on loadable days; refunds flagged from the refund amount."""
     lines = payment_lines(exports.loadable().payments)
     typed = lines.select(
@@ -219,7 +228,7 @@ def fact_payment(exports: Exports) -> DataFrame:
         "business_day",
         "line_no",
     )
-    return latest_version(typed, ["payment_id"]).drop("business_day", "line_no")
+    return latest_facts(typed, "payment_id", columns)
 
 
 ORDER_ITEM_COLUMNS = (
@@ -461,6 +470,12 @@ def fact_check(exports: Exports) -> DataFrame:
     )
 
 
+def check_orders(exports: Exports) -> DataFrame:
+    """The order of every check: those two columns of the check fact, from fewer export columns."""
+    checks = day_checks(exports).select("check_id", "order_id", "business_day", "location_id")
+    return latest_version(checks, ["check_id"], ("business_day", "location_id")).select("check_id", "order_id")
+
+
 # ---------------------------------------------------------------------------
 # Dimensions
 

@@ -219,3 +219,17 @@ def preview_rows(raw_orders: DataFrame, k: int = 5) -> DataFrame:
         "opened",
         "amount",
     )
+
+
+def preview_lines(raw: DataFrame, export: str, k: int = 5) -> DataFrame:
+    """The first ``k`` lines of each store-day of any export, every value as exported.
+
+    ``fields`` maps the names of the remaining columns to their text; a repeated
+    line takes a position of its own.
+    """
+    day = ["location_id", "business_day"]
+    ranked = rank_within(raw, day, [F.asc("line_no")], k, name="position")
+    fields = [x for c in raw.columns if c not in (*day, "line_no") for x in (F.lit(c), F.col(c).cast("string"))]
+    return ranked.select(
+        F.lit(export).alias("export"), *day, F.col("position").cast("int"), "line_no", F.create_map(*fields).alias("fields")
+    )

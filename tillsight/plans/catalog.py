@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.parse import to_business_date
+from tillsight.operators import sales
 from tillsight.operators.ranking import rank_within
 from tillsight.sources.tables import EXPORT_FILES, Tables
 
@@ -77,6 +78,12 @@ def union_days(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def export_previews(spark: SparkSession, root: str) -> DataFrame:
+    """The first payment and item lines of each store-day, as exported."""
+    t = Tables(spark, root)
+    return sales.preview_lines(t.payment_exports, "payments").unionByName(sales.preview_lines(t.item_exports, "items"))
+
+
 # ---------------------------------------------------------------------------
 # SQL statements (DuckDB, tables registered as views) of what the jobs
 # above compute, used by the tests.

@@ -120,6 +120,18 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
     return guests.customer_profile(customers, orders, RECENCY_AS_OF)
 
 
+def guest_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new guests who ordered again in each later 30-day period."""
+    _, customers, orders, _ = _guest_tables(spark, root)
+    return guests.guest_retention(customers, orders, RECENCY_AS_OF)
+
+
+def guest_detail_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's detail page: channels, first orders, order history and points ledger."""
+    _, customers, orders, stores = _guest_tables(spark, root)
+    return guests.guest_detail_pages(customers, orders, stores)
+
+
 # ---------------------------------------------------------------------------
 # SQL statements (DuckDB, tables registered as views) of what the jobs
 # above compute, used by the tests.
@@ -251,3 +263,14 @@ SELECT m.customer_id, m.orders, m.lifetime_spend, m.avg_spend, m.avg_tip_percent
        c.loyalty_status, c.loyalty_points
 FROM ({_METRICS_SQL}) m LEFT JOIN ({_RECENCY_SQL}) r ON m.customer_id = r.customer_id
 JOIN guest_customers c ON m.customer_id = c.customer_id"""
+
+GUEST_RETENTION_SQL = f"""
+WITH o AS (SELECT DISTINCT customer_id, order_date FROM guest_orders SEMI JOIN guest_customers USING (customer_id)
+           WHERE order_date < DATE '{RECENCY_AS_OF}'),
+     f AS (SELECT customer_id, MIN(order_date) AS first FROM o GROUP BY customer_id),
+     due AS (SELECT customer_id, first, CAST(unnest(range((DATE '{RECENCY_AS_OF}' - first) // 30)) AS INTEGER) AS period FROM f)
+SELECT CAST(date_trunc('month', first) AS DATE) AS cohort_month, period, COUNT(*) AS customers,
+       COUNT(*) FILTER (WHERE again) AS returning, COUNT(*) FILTER (WHERE again) / COUNT(*) AS retention
+FROM (SELECT *, EXISTS (SELECT 1 FROM o WHERE o.customer_id = due.customer_id
+                        AND (o.order_date - due.first) // 30 = due.period) AS again FROM due)
+GROUP BY ALL"""
