@@ -11,6 +11,7 @@ from tillsight.operators import audit, sales
 from tillsight.operators.typing import order_lines
 from tillsight.plans import guests as guest_plans
 from tillsight.plans import reports
+from tillsight.plans import warehouse as warehouse_jobs
 from tillsight.schemas import TABLES
 from tillsight.sources import warehouse
 from tillsight.sources.warehouse import table_schema
@@ -30,7 +31,7 @@ def test_audit_counts_each_kind_of_violation(spark):
         rows.append(tuple(r[c] for c in order.column_names))
     tables["fact_order"] = spark.createDataFrame(rows, table_schema(order))
     tables["dim_location"] = spark.createDataFrame(
-        [("7", "Main", None), ("8", None, None)], table_schema(TABLES["dim_location"])
+        [("7", "Main", None, None, None), ("8", None, None, None, None)], table_schema(TABLES["dim_location"])
     )
     found = {
         (r.table_name, r.rule, r.column_name): r.violations
@@ -56,6 +57,15 @@ def test_star_schema_creation_is_idempotent(spark, scratch):
     assert columns == set(TABLES["fact_order"].column_names)
 
 
+def test_loaded_rows_are_found_by_table_name(spark):
+    root = table_dir("odd")
+    rows = {r.table_name: r.row_count for r in warehouse_jobs.create_star_schema(spark, root).collect()}
+    orders = spark.read.parquet(f"{root}/order_exports.parquet")
+    assert rows["fact_order"] == orders.select("order_id").distinct().count()
+    assert rows["dim_location"] == orders.select("location_id").distinct().count()
+    assert rows["fact_kitchen_timing"] == 0
+
+
 def test_performance_report_sections_match_their_jobs(spark):
     root = table_dir("sf0.001")
     report = reports.performance_report(spark, root, preset="all")
@@ -76,5 +86,5 @@ def test_guest_dashboard_holds_every_section(spark):
     counts = {r.section: r["count"] for r in board.groupBy("section").count().collect()}
     customers = guest_plans.customer_counts(spark, root).first().customers
     assert counts["kpis"] == 1 and counts["customer_counts"] == 1
-    assert counts["profiles"] == customers
+    assert counts["profiles"] == counts["customer_pages"] == customers
     assert counts["top_items"] <= 5 and counts["recent_orders"] <= 10

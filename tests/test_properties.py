@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from tillsight.sources.tables import Tables
 from tillsight.sources.warehouse import read_table
 
 
+LOADED_AT = dt.datetime(2026, 1, 1)
+
+
 def test_loading_in_ascending_runs_equals_one_load(spark, scratch):
     exports = Exports.from_tables(Tables(spark, table_dir("odd")))
     days = sorted(r[0] for r in exports.orders.select("business_day").distinct().collect())
@@ -24,9 +28,9 @@ def test_loading_in_ascending_runs_equals_one_load(spark, scratch):
     order_days = exports.order_days()
     day = F.col("business_day")
     for chosen in (day < cuts[0], (day >= cuts[0]) & (day < cuts[1]), day >= cuts[1]):
-        load.load_business_days(spark, exports, in_runs, days=order_days.where(chosen))
+        load.load_business_days(spark, exports, in_runs, days=order_days.where(chosen), loaded_at=LOADED_AT)
     at_once = f"{scratch}/once-{uuid.uuid4().hex}"
-    load.load_business_days(spark, exports, at_once)
+    load.load_business_days(spark, exports, at_once, loaded_at=LOADED_AT)
     for name in LOAD_ORDER:
         a, b = read_table(spark, in_runs, name), read_table(spark, at_once, name)
         assert a.exceptAll(b).count() == 0, name

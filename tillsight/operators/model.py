@@ -491,6 +491,7 @@ def dim_location(exports: Exports) -> DataFrame:
     return lines.groupBy("location_id").agg(
         F.max_by("name", named_order).alias("location_name"),
         F.lit(None).cast("string").alias("timezone"),
+        to_business_date(F.max(F.when(F.col("name").isNotNull(), F.col("business_day")))).alias("source_date"),
     )
 
 
@@ -518,7 +519,8 @@ def dim_revenue_center(exports: Exports) -> DataFrame:
         F.struct("center_name", "dining_area", "service_period"),
         F.struct("business_day", "location_id", "first_line"),
     )
-    return triples.groupBy("center_id").agg(winner.alias("_w")).select("center_id", "_w.*")
+    source_date = to_business_date(F.max("business_day")).alias("source_date")
+    return triples.groupBy("center_id").agg(winner.alias("_w"), source_date).select("center_id", "_w.*", "source_date")
 
 
 def dim_menu_item(exports: Exports) -> DataFrame:
@@ -545,6 +547,7 @@ def dim_menu_item(exports: Exports) -> DataFrame:
         F.lit(True).alias("is_active"),
         F.lit(None).cast("date").alias("effective_from"),
         F.lit(None).cast("date").alias("effective_to"),
+        to_business_date("business_day").alias("source_date"),
     )
 
 
@@ -558,7 +561,14 @@ def dim_modifier(exports: Exports) -> DataFrame:
         "sales_category",
         *APPLY_ORDER,
     )
-    return first_row_latest_day(lines, ["modifier_id"]).drop(*APPLY_ORDER)
+    return first_row_latest_day(lines, ["modifier_id"]).select(
+        "modifier_id",
+        "option_group_id",
+        "option_group_name",
+        "modifier_name",
+        "sales_category",
+        to_business_date("business_day").alias("source_date"),
+    )
 
 
 def dim_employee(exports: Exports) -> DataFrame:
@@ -570,7 +580,11 @@ def dim_employee(exports: Exports) -> DataFrame:
         *APPLY_ORDER,
     )
     return first_row_latest_day(lines, ["employee_id"]).select(
-        "employee_id", "display_name", "role", F.lit(True).alias("active")
+        "employee_id",
+        "display_name",
+        "role",
+        F.lit(True).alias("active"),
+        to_business_date("business_day").alias("source_date"),
     )
 
 

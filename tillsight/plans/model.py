@@ -84,27 +84,27 @@ def checks_from_items(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
     """The store dimension."""
-    return model.dim_location(exports(spark, root))
+    return model.dim_location(exports(spark, root)).drop("source_date")
 
 
 def dim_revenue_center(spark: SparkSession, root: str) -> DataFrame:
     """The revenue-center dimension."""
-    return model.dim_revenue_center(exports(spark, root))
+    return model.dim_revenue_center(exports(spark, root)).drop("source_date")
 
 
 def dim_menu_item(spark: SparkSession, root: str) -> DataFrame:
     """The menu-item dimension."""
-    return model.dim_menu_item(exports(spark, root))
+    return model.dim_menu_item(exports(spark, root)).drop("source_date")
 
 
 def dim_modifier(spark: SparkSession, root: str) -> DataFrame:
     """The modifier dimension."""
-    return model.dim_modifier(exports(spark, root))
+    return model.dim_modifier(exports(spark, root)).drop("source_date")
 
 
 def dim_employee(spark: SparkSession, root: str) -> DataFrame:
     """The employee dimension."""
-    return model.dim_employee(exports(spark, root))
+    return model.dim_employee(exports(spark, root)).drop("source_date")
 
 
 def etl_run_log(spark: SparkSession, root: str) -> DataFrame:

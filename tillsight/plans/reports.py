@@ -132,7 +132,7 @@ def guest_search_report(spark: SparkSession, root: str, pattern: str = SEARCH_PA
 
 
 def guest_loyalty_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """The loyalty dashboard: chain KPIs, stores, top items and customers, directory, profiles."""
+    """The loyalty dashboard: chain KPIs, stores, top items and customers, directory, customer pages."""
     t = Tables(spark, root)
     customers, orders, stores = t.guest_customers, t.guest_orders, t.store_locations
     top_items = guests.top_items_by_frequency(orders)
@@ -150,6 +150,7 @@ def guest_loyalty_dashboard(spark: SparkSession, root: str) -> DataFrame:
                 home, orders, stores, None, guest_plans.DIRECTORY_QUERY
             ),
             "profiles": guests.customer_profile(customers, orders, guest_plans.RECENCY_AS_OF),
+            "customer_pages": guests.guest_detail_pages(customers, orders, stores),
         },
         {"top_items": "rank", "top_customers": "rank", "recent_orders": "position"},
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import model
 from tillsight.plans import load
 from tillsight.plans import model as model_sql
+from tillsight.schemas import TABLES
 from tillsight.session import checkpoint_root
 from tillsight.sources import warehouse
 from tillsight.sources.tables import Tables
@@ -108,7 +109,7 @@ def warehouse_io(spark: SparkSession, root: str) -> DataFrame:
     path = warehouse.table_path(target, "fact_order")
     for _ in range(2):
         warehouse.write_table(fact, path, "business_date", cluster_by=["order_id"])
-    return warehouse.read_table(spark, target, "fact_order")
+    return warehouse.read_table(spark, target, "fact_order").select(*fact.columns)
 
 
 def create_star_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +118,13 @@ def create_star_schema(spark: SparkSession, root: str) -> DataFrame:
     prefix = "ts" + hashlib.sha1(target.encode()).hexdigest()[:8] + "_"
     warehouse.create_star_schema(spark, target, prefix)
     listing = warehouse.create_star_schema(spark, target, prefix)
-    counts = load.load_business_days(spark, _exports(spark, root), target)
+    load.load_business_days(spark, _exports(spark, root), target)
+    warehouse.register_partitions(spark, target, prefix)
+    counts = None
+    for spec in TABLES.values():
+        rows = spark.table(f"{prefix}{spec.schema}.{spec.name}").agg(F.count(F.lit(1)).alias("row_count"))
+        rows = rows.select(F.lit(spec.name).alias("table_name"), "row_count")
+        counts = rows if counts is None else counts.unionByName(rows)
     return listing.join(counts, "table_name", "left").select(
         "schema_name",
         "table_name",
@@ -125,7 +132,7 @@ def create_star_schema(spark: SparkSession, root: str) -> DataFrame:
         "partitioned_by",
         "defaults",
         "n_columns",
-        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        "row_count",
     )
 
 

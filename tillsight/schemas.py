@@ -16,6 +16,9 @@ SCHEMAS = ("staging", "core", "meta")
 MONEY = "DECIMAL(12,2)"
 QTY = "DECIMAL(10,2)"
 TS = "TIMESTAMP_NTZ"
+# Every dimension row names the business day it was taken from and when it was first loaded.
+LOADED = f"source_date DATE, created_at {TS}"
+LOADED_DIMENSION = {"inserted_at": "created_at", "versioned_by": "source_date"}
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,10 @@ class TableSpec:
     partition_by: str | None = None
     defaults: dict[str, str] = field(default_factory=dict)
     required: tuple[str, ...] = ()
+    # Holds when a row was first loaded; later updates leave it.
+    inserted_at: str | None = None
+    # Dates a row's version: a load never replaces a row with one of an earlier date.
+    versioned_by: str | None = None
 
     def ddl_columns(self) -> str:
         parts = []
@@ -56,23 +63,26 @@ TABLES = {
         TableSpec(
             "core",
             "dim_location",
-            _cols("location_id, location_name, timezone"),
+            _cols(f"location_id, location_name, timezone, {LOADED}"),
             ("location_id",),
+            **LOADED_DIMENSION,
             required=("location_name",),
         ),
         TableSpec(
             "core",
             "dim_employee",
-            _cols("employee_id, display_name, role, active BOOLEAN"),
+            _cols(f"employee_id, display_name, role, active BOOLEAN, {LOADED}"),
             ("employee_id",),
+            **LOADED_DIMENSION,
             defaults={"active": "true"},
             required=("display_name",),
         ),
         TableSpec(
             "core",
             "dim_revenue_center",
-            _cols("center_id, center_name, dining_area, service_period"),
+            _cols(f"center_id, center_name, dining_area, service_period, {LOADED}"),
             ("center_id",),
+            **LOADED_DIMENSION,
             required=("center_name",),
         ),
         TableSpec(
@@ -80,17 +90,19 @@ TABLES = {
             "dim_menu_item",
             _cols(
                 "menu_item_id, sku, plu, menu_item_name, menu_group, menu_subgroup, menu_name, "
-                "sales_category, is_active BOOLEAN, effective_from DATE, effective_to DATE"
+                f"sales_category, is_active BOOLEAN, effective_from DATE, effective_to DATE, {LOADED}"
             ),
             ("menu_item_id",),
+            **LOADED_DIMENSION,
             defaults={"is_active": "true"},
             required=("menu_item_name",),
         ),
         TableSpec(
             "core",
             "dim_modifier",
-            _cols("modifier_id, option_group_id, option_group_name, modifier_name, sales_category"),
+            _cols(f"modifier_id, option_group_id, option_group_name, modifier_name, sales_category, {LOADED}"),
             ("modifier_id",),
+            **LOADED_DIMENSION,
             required=("modifier_name",),
         ),
         TableSpec(
@@ -101,10 +113,11 @@ TABLES = {
                 f"closed_at {TS}, guest_count INT, check_count INT, n_checks INT, dining_area, "
                 f"dining_option, order_source, service_period, tab_name, discount_amount {MONEY}, "
                 f"amount {MONEY}, tax {MONEY}, tip {MONEY}, gratuity {MONEY}, total {MONEY}, "
-                f"voided BOOLEAN, duration_seconds INT, business_date DATE"
+                f"voided BOOLEAN, duration_seconds INT, last_loaded_at {TS}, business_date DATE"
             ),
             ("order_id",),
             "business_date",
+            inserted_at="last_loaded_at",
         ),
         TableSpec(
             "core",
