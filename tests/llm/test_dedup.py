@@ -112,6 +112,21 @@ def test_passages_go_from_all_documents_but_the_first(spark):
     assert [got[n]["clean_text"] for n in (3, 4, 5)] == [texts[3], None, ""]
 
 
+def cleaned(spark, texts):
+    return [r["clean_text"] for r in sentence_spans.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()]
+
+
+def test_short_passages_go_up_to_their_ends(spark):
+    passages = [[12, 12], [41, 19, 20], [41, 20], [20, 41]]
+    texts = []
+    for n, lengths in enumerate(passages):
+        passage = " ".join(sentence(100 * n + k, words) for k, words in enumerate(lengths))
+        texts += [f"{sentence(100 * n + k)} {passage} {sentence(100 * n + k + 1)}" for k in (10, 20)]
+    left = cleaned(spark, texts)
+    assert left[::2] == texts[::2]
+    assert left[1::2] == [f"{sentence(100 * n + 20)} {sentence(100 * n + 21)}" for n in range(len(passages))]
+
+
 def test_sentences_give_the_text_again():
     for text in ["", "\n\n", "a. b.c! \t d?\n\n e", " lead.  two  \n", "no end", "。x！ y\r\nz."]:
         assert "".join(sentence_spans.split_sentences(text)) == text

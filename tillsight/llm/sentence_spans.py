@@ -1,10 +1,9 @@
 """Remove passages that documents have in common, by hashing runs of sentences.
 
-A run is ``sentences`` sentences in a row, or fewer once they hold ``long_run``
-words. A passage found in two documents consists of the same runs in both. All
-occurrences of a run but the first, by document id and place, are removed: every
-sentence that such a repeated run covers goes, and the rest of the text keeps its
-characters.
+A run is two sentences in a row; a sentence of ``long_run`` words is a run of its own.
+A passage found in two documents consists of the same runs in both. All occurrences
+of a run but the first, by document id and place, are removed: every sentence that
+such a repeated run covers goes, and the rest of the text keeps its characters.
 
 Runs travel as hashes. They are counted with partial sums, and only the runs that
 repeat are looked up again, so a passage found everywhere burdens no single task.
@@ -14,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,14 +23,19 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.rows import boxed, unboxed
 
-SENTENCES = 3
+SENTENCES = 2
 LONG_RUN_WORDS = 40
 # Runs of fewer words say too little to call a repetition copied.
 MIN_WORDS = 8
 
+CLOSING_MARKS = ".!?。！？"
 # A sentence with the white space behind it. It ends after closing punctuation that
 # white space follows, or with its line.
-SENTENCE = re.compile(r"[^\n]*?[.!?。！？](?=\s)[^\S\n]*\n?|[^\n]*\n|[^\n]+")
+SENTENCE = re.compile(rf"[^\n]*?[{CLOSING_MARKS}](?=\s)[^\S\n]*\n?|[^\n]*\n|[^\n]+")
+# Odd, and 3 modulo 8: its powers differ in all but a few low bits.
+HASH_BASE = 0x9E3779B97F4A7C13
+HASH_BASE_INVERSE = pow(HASH_BASE, -1, 2**64)
+BYTE_VALUES = np.random.RandomState(1).randint(0, 2**64, 256, np.uint64)
 
 
 def split_sentences(text: str) -> list[str]:
@@ -38,22 +43,38 @@ def split_sentences(text: str) -> list[str]:
     return SENTENCE.findall(text)
 
 
-def sentence_runs(text: str, sentences: int = SENTENCES, long_run: int = LONG_RUN_WORDS, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, int]]:
+@lru_cache
+def powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``count - 1``, modulo 2 to the 64th."""
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+def sentence_runs(text: str, sentences: int = SENTENCES, long_run: int = LONG_RUN_WORDS, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of a text as (at, size, hash), ``at`` counting sentences from 0.
 
     White space does not count: only the words and their order do.
     """
-    import xxhash
-
-    parts = [" ".join(s.split()) for s in split_sentences(text)]
-    words = [p.count(" ") + 1 if p else 0 for p in parts]
-    for at in range(len(parts)):
-        size, held = 1, words[at]
-        while size < sentences and held < long_run and at + size < len(parts):
-            held += words[at + size]
-            size += 1
-        if held >= min_words and (size == sentences or held >= long_run):
-            yield at, size, xxhash.xxh64_intdigest("\n".join(parts[at : at + size]))
+    parts = [" ".join([*s.split(), ""]) for s in split_sentences(text)]
+    if not parts:
+        return (np.zeros(0, np.int64),) * 3
+    words = np.cumsum([0, *(p.count(" ") for p in parts)])
+    places = np.arange(len(parts) + 1)
+    pairs = np.stack([places[:-sentences], places[sentences:]], 1)
+    pairs = pairs[words[pairs[:, 1]] - words[pairs[:, 0]] >= min_words]
+    long = places[:-1][np.diff(words) >= long_run]
+    found = [pairs, np.stack([long, long + 1], 1)]
+    start, end = np.divmod(np.unique(np.concatenate(found) @ [len(places), 1]), len(places))
+    # A run's hash is the polynomial of its characters, from sums over the whole text.
+    data = [p.encode() for p in parts]
+    before = np.cumsum([0, *map(len, data)])
+    sums = BYTE_VALUES[np.frombuffer(b"".join(data), np.uint8)]
+    tables = 1 << len(sums).bit_length()
+    sums *= powers(HASH_BASE, tables)[: len(sums)]
+    sums = np.append(np.cumsum(sums, out=sums), np.uint64(0))  # the last is found at place -1
+    hashes = (sums[before[end] - 1] - sums[before[start] - 1]) * powers(HASH_BASE_INVERSE, tables)[before[start]]
+    return start, end - start, hashes.view(np.int64)
 
 
 def repeated_sentences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
@@ -61,10 +82,11 @@ def repeated_sentences(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, *run) for row, text in enumerate(batch.column(1)) for run in sentence_runs(text.as_py() or "", **options)]
-            row, at, size, digest = (np.array(c, np.uint64) for c in (zip(*found) if found else ((),) * 4))
+            found = [sentence_runs(text.as_py() or "", **options) for text in batch.column(1)]
+            row = np.repeat(np.arange(len(found)), [len(at) for at, _, _ in found])
+            at, size, digest = (np.concatenate([np.zeros(0, np.int64), *c]) for c in (zip(*found) if found else ((),) * 3))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(at.astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(digest.view(np.int64))],
+                [batch.column(0).take(pa.array(row)), pa.array(at.astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(digest)],
                 ["id", "at", "size", "hash"],
             )
 
