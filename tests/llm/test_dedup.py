@@ -127,6 +127,13 @@ def test_short_passages_go_up_to_their_ends(spark):
     assert left[1::2] == [f"{sentence(100 * n + 20)} {sentence(100 * n + 21)}" for n in range(len(passages))]
 
 
+def test_passages_of_very_short_lines_go_whole(spark):
+    names = "\n".join(f"name{n}" for n in range(30)) + "\n"
+    uneven = f"{sentence(1, 10)}\n{sentence(2, 3)}\n{sentence(3, 2)}\n"
+    texts = [f"{sentence(20)}\n{names}{sentence(21)}\n{uneven}{sentence(22)}", f"{sentence(30)}\n{names}{sentence(31)}\n{uneven}{sentence(32)}"]
+    assert cleaned(spark, texts) == [texts[0], "\n".join(sentence(n) for n in (30, 31, 32))]
+
+
 def test_sentences_give_the_text_again():
     for text in ["", "\n\n", "a. b.c! \t d?\n\n e", " lead.  two  \n", "no end", "。x！ y\r\nz."]:
         assert "".join(sentence_spans.split_sentences(text)) == text

@@ -1,6 +1,8 @@
 """Remove passages that documents have in common, by hashing runs of sentences.
 
-A run is two sentences in a row; a sentence of ``long_run`` words is a run of its own.
+A run is two sentences in a row, and more where those hold less than ``min_words``
+words; a sentence of ``long_run`` words is a run of its own. Runs are taken from
+every sentence on and up to every sentence, so those of a passage cover all of it.
 A passage found in two documents consists of the same runs in both. All occurrences
 of a run but the first, by document id and place, are removed: every sentence that
 such a repeated run covers goes, and the rest of the text keeps its characters.
@@ -51,6 +53,25 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
+def runs_between(starts: np.ndarray, ends: np.ndarray, words: np.ndarray, sentences: int, long_run: int, min_words: int) -> list[np.ndarray]:
+    """Shortest runs from every start on, and up to every end, as rows (start, end).
+
+    ``ends`` are the places where sentences end, ascending; ``words`` counts the
+    words before each place.
+    """
+    held = words[ends]
+    following = np.searchsorted(ends, starts, "right")
+    last = np.maximum(following + sentences - 1, np.searchsorted(held, words[starts] + min_words))
+    fits = last < len(ends)
+    found = [np.stack([starts[fits], ends[last[fits]]], 1)]
+    long = words[ends[following]] - words[starts] >= long_run
+    found.append(np.stack([starts[long], ends[following[long]]], 1))
+    begins = np.concatenate([[0], ends[:-1]])
+    first = np.minimum(np.arange(len(ends)) - sentences + 1, np.searchsorted(words[begins], held - min_words, "right") - 1)
+    found.append(np.stack([begins[first[first >= 0]], ends[first >= 0]], 1))
+    return found
+
+
 def sentence_runs(text: str, sentences: int = SENTENCES, long_run: int = LONG_RUN_WORDS, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of a text as (at, size, hash), ``at`` counting sentences from 0.
 
@@ -61,10 +82,7 @@ def sentence_runs(text: str, sentences: int = SENTENCES, long_run: int = LONG_RU
         return (np.zeros(0, np.int64),) * 3
     words = np.cumsum([0, *(p.count(" ") for p in parts)])
     places = np.arange(len(parts) + 1)
-    pairs = np.stack([places[:-sentences], places[sentences:]], 1)
-    pairs = pairs[words[pairs[:, 1]] - words[pairs[:, 0]] >= min_words]
-    long = places[:-1][np.diff(words) >= long_run]
-    found = [pairs, np.stack([long, long + 1], 1)]
+    found = runs_between(places[:-1], places[1:], words, sentences, long_run, min_words)
     start, end = np.divmod(np.unique(np.concatenate(found) @ [len(places), 1]), len(places))
     # A run's hash is the polynomial of its characters, from sums over the whole text.
     data = [p.encode() for p in parts]
