@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -134,6 +135,13 @@ def test_passages_of_very_short_lines_go_whole(spark):
     assert cleaned(spark, texts) == [texts[0], "\n".join(sentence(n) for n in (30, 31, 32))]
 
 
+def test_line_breaks_and_blank_lines_do_not_hide_a_passage(spark):
+    passage = " ".join(sentence(n) for n in range(4))
+    wrapped = textwrap.fill(passage, 50)
+    texts = [f"{sentence(20)} {passage} {sentence(21)}", f"A title\n{wrapped}\n{sentence(31)}", f"{sentence(40)}\n\n" + passage.replace(". ", ".\n\n") + f"\n\n{sentence(41)}"]
+    assert cleaned(spark, texts) == [texts[0], f"A title\n{sentence(31)}", f"{sentence(40)}\n\n\n{sentence(41)}"]
+
+
 def test_sentences_give_the_text_again():
     for text in ["", "\n\n", "a. b.c! \t d?\n\n e", " lead.  two  \n", "no end", "。x！ y\r\nz."]:
         assert "".join(sentence_spans.split_sentences(text)) == text

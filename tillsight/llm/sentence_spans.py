@@ -7,6 +7,9 @@ A passage found in two documents consists of the same runs in both. All occurren
 of a run but the first, by document id and place, are removed: every sentence that
 such a repeated run covers goes, and the rest of the text keeps its characters.
 
+Line breaks are read both ways. A line may be a sentence, as in lists and verse, or
+go on in the next one until a closing mark, as in text broken to a fixed width.
+
 Runs travel as hashes. They are counted with partial sums, and only the runs that
 repeat are looked up again, so a passage found everywhere burdens no single task.
 """
@@ -73,16 +76,20 @@ def runs_between(starts: np.ndarray, ends: np.ndarray, words: np.ndarray, senten
 
 
 def sentence_runs(text: str, sentences: int = SENTENCES, long_run: int = LONG_RUN_WORDS, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of a text as (at, size, hash), ``at`` counting sentences from 0.
+    """The runs of a text as (at, size, hash), ``at`` counting sentences with words from 0.
 
     White space does not count: only the words and their order do.
     """
-    parts = [" ".join([*s.split(), ""]) for s in split_sentences(text)]
+    parts = [p for p in (" ".join(s.split()) + " " for s in split_sentences(text)) if p != " "]
     if not parts:
         return (np.zeros(0, np.int64),) * 3
     words = np.cumsum([0, *(p.count(" ") for p in parts)])
     places = np.arange(len(parts) + 1)
+    closed = np.array([p[-2] in CLOSING_MARKS for p in parts])
+    closed[-1] = True
     found = runs_between(places[:-1], places[1:], words, sentences, long_run, min_words)
+    if not closed.all():
+        found += runs_between(places[:-1], places[1:][closed], words, sentences, long_run, min_words)
     start, end = np.divmod(np.unique(np.concatenate(found) @ [len(places), 1]), len(places))
     # A run's hash is the polynomial of its characters, from sums over the whole text.
     data = [p.encode() for p in parts]
@@ -120,11 +127,20 @@ def repeated_sentences(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 
 def without_sentences(text: str | None, places: np.ndarray | None) -> str | None:
-    """The text without the sentences at the given places."""
+    """The text without the sentences at the given places, and without blank lines between two of them."""
     if text is None or places is None:
         return text
-    gone = set(places.tolist())
-    return "".join(s for k, s in enumerate(split_sentences(text)) if k not in gone)
+    gone, kept, blank, k = {-1, *places.tolist()}, [], "", 0
+    for piece in split_sentences(text):
+        if piece.isspace():
+            blank += piece
+            continue
+        if not {k - 1, k} <= gone:
+            kept.append(blank)
+        if k not in gone:
+            kept.append(piece)
+        blank, k = "", k + 1
+    return "".join(kept) + ("" if k - 1 in gone else blank)
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
