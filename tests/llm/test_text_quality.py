@@ -60,6 +60,22 @@ def test_failing_lines_go_and_heavy_losses_reject(spark):
     assert not line_cleaning.clean_lines(documents(spark, [unpunctuated])).first()["kept"]
 
 
+def test_quotations_and_dotted_words_are_no_menus(spark):
+    prose = [
+        "Il a dit « je viendrai demain matin » puis « je ne sais pas encore », avant de partir.",
+        "La col·lecció del museu és una il·lustració de la vida al poble.",
+        "COL·LECCIÓ IL·LUSTRADA.",
+        "Les étudiant·e·s sont venu·e·s.",
+        "»Ja«, sagte er, »aber nicht heute«, und ging.",
+        "Han sade »ja» och sedan »nej» till alla.",
+        "The first part of this line is about one thing | and the middle goes on for much longer than any label would | and then it ends.",
+    ]
+    menus = ["Home | News | Sport.", "Home > Shops > All the shoes that we have in our shop this year.", "Start » Bücher » Romane.", "Home·News·Sport.", "« Back | 1 | 2 | Next ».", "a | " * 5000 + "b."]
+    lines = spark.createDataFrame([(n, line) for n, line in enumerate(prose + menus)], "n int, line string")
+    passed = lines.select("n", line_cleaning.line_passes(lines["line"], line_cleaning.F.array()).alias("ok")).orderBy("n").collect()
+    assert [r["ok"] for r in passed] == [True] * len(prose) + [False] * len(menus)
+
+
 def test_sparse_sites_stay_near_their_priors(spark):
     rows = [("good", "a", 0.95)] * 200 + [("good", "a", 0.85)] * 200 + [("bad", "b", 0.1)] * 200 + [("bad", "b", 0.2)] * 200 + [("new", "c", 0.05), (None, None, 0.9)]
     sites, mean = site_quality.site_quality(spark.createDataFrame(rows, "host string, path string, p double"))

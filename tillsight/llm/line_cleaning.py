@@ -29,10 +29,17 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # A line of prose ends in one of these, perhaps followed by closing quotes or brackets.
 SENTENCE_ENDS = (".", "!", "?", "…", ":", ";", "。", "！", "？")
 CLOSING = "\"'”’»)]"
-# Labels between bars, arrows or bullets, as in menus and breadcrumbs, or a lone label.
-SEPARATED = r"[|>»•·][^|>»•·]*[|>»•·]"
-LABEL = r"^[\x20\x09-\x0D]*(?:home|menu|next|previous|back|log ?in|sign (?:up|in)|search|share|read more|skip to content)[.!\x20\x09-\x0D]*$"
 LABEL_CHARACTERS = 40
+# Bars, arrows and bullets part the labels of menus and breadcrumbs. Dots inside words
+# (col·lecció, étudiant·e·s) and guillemets around or against quoted words don't.
+SEPARATOR = r"(?:[|>•]|(?!(?<=\p{Ll})·\p{Ll}|(?<=\p{Lu})·\p{Lu})·|(?<!\S)»(?!\S)|(?<=\p{L})»(?=\p{L}))"
+QUOTED = r"«[^«»|>•]*+»|»(?=\S)[^«»|>•]*+(?<=\S)«"
+TEXT = rf"(?:[^|>»•·«]++|{QUOTED}|(?!{SEPARATOR}).)*+"
+SHORT_TEXT = rf"(?:[^|>»•·«]|{QUOTED}|(?!{SEPARATOR}).){{0,{LABEL_CHARACTERS}}}+"
+# Two separators or more, with nothing but short labels between them.
+SEPARATED = rf"(?s)\A{TEXT}{SEPARATOR}(?:{SHORT_TEXT}{SEPARATOR})++{TEXT}\z"
+# A lone label.
+LABEL = r"^[\x20\x09-\x0D]*(?:home|menu|next|previous|back|log ?in|sign (?:up|in)|search|share|read more|skip to content)[.!\x20\x09-\x0D]*$"
 # Phrases of cookie banners, legal lines and calls to act, in lower case.
 BOILERPLATE = (
     "all rights reserved",
