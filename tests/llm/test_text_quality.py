@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -29,6 +31,16 @@ def test_texts_without_letters_have_no_language(spark):
     assert language.identify(docs, {}).where("lang_pred != 'und'").count() == 0
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages, each with words of its own.
+    words = random.Random(3)
+    texts = [" ".join("".join(words.choices(string.ascii_lowercase, k=7)) for _ in range(12)) for _ in range(80)]
+    langs = [f"l{n:02}" for n in range(80)]
+    docs = documents(spark, texts, langs=langs)
+    found = language.identify(docs, language.language_dictionaries(docs)).orderBy("id").collect()
+    assert [r["lang_pred"] for r in found] == langs
+
+
 def brute_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))

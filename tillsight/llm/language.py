@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.ranking import rank_within
 
-# Bounds of the training sample: documents per language, characters taken from the
-# middle of each, and how many languages, the most frequent ones, are learned. Short
-# passages from many documents keep any one document, and boilerplate, from weighing much.
+# Bounds of the training sample of each language: documents, and characters taken from
+# the middle of each. Short passages from many documents keep any one document, and
+# boilerplate, from weighing much.
 SAMPLE_DOCUMENTS = 1000
 PASSAGE_CHARACTERS = 100
-LANGUAGES = 64
 # Share of its compressed size that the second language must cost more.
 MARGIN = 0.01
 # Texts of fewer bytes are compressed with more effort, as each byte matters there.
@@ -53,8 +52,8 @@ def language_dictionaries(
     rows = rows.where("lang IS NOT NULL AND length(text) > 0")
     begin = F.greatest(F.lit(1), ((F.length("text") - characters) / 2).cast("int"))
     passages = rows.select("id", "lang", F.substring("text", begin, F.lit(characters)).alias("passage"))
-    languages = [r[0] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-    chosen = rank_within(passages.where(F.col("lang").isin(languages)), ["lang"], [F.xxhash64("id"), F.col("id"), F.col("passage")], documents)
+    languages = [r[0] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
+    chosen = rank_within(passages, ["lang"], [F.xxhash64("id"), F.col("id"), F.col("passage")], documents)
     found: dict[str, list[str]] = {lang: [] for lang in languages}
     for row in chosen.orderBy("lang", "rank").select("lang", "passage").collect():
         found[row["lang"]].append(letters(row["passage"]))
