@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import chat, exact_dedup, language, line_cleaning, mixing, packing, sentence_spans, shards, simhash, site_quality
+from tillsight.llm import (
+    alignment,
+    chat,
+    divergence,
+    exact_dedup,
+    language,
+    line_cleaning,
+    mixing,
+    ngram_join,
+    packing,
+    sentence_spans,
+    shards,
+    simhash,
+    site_quality,
+)
 from tillsight.sources.tables import read_table
 
 
@@ -71,3 +85,18 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash and the smallest id among its near-duplicates."""
     found = simhash.near_duplicates(read_table(spark, root, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How every document's tokens of two vocabularies go together, and how common their links are."""
+    return alignment.align_tokenizers(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of word shingles and the smallest id among those that share nearly all of them."""
+    return ngram_join.similar_groups(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def source_wording(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each of them off."""
+    return divergence.audit_sources(read_table(spark, root, "documents"))
