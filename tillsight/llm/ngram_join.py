@@ -36,7 +36,7 @@ SHINGLE_WORDS = 3
 SIMILARITY = 90  # per cent
 ORDERS = 3
 # Cells of the table of counts, and how many of them travel as one row.
-CELLS = 1 << 21
+CELLS = 1 << 20
 BLOCK = 1 << 11
 # Words whose hashes one process remembers, and bytes of a text cut at once.
 REMEMBERED_WORDS = 300_000
@@ -80,15 +80,15 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def shingle_set(hashes: np.ndarray, words: int = SHINGLE_WORDS) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``words`` words; fewer words are one run."""
-    if not len(hashes):
-        return hashes
+def shingle_hashes(hashes: np.ndarray, words: int = SHINGLE_WORDS) -> np.ndarray:
+    """A hash of every run of ``words`` words, in text order; fewer words are one run."""
     width = min(words, len(hashes))
+    if not width:
+        return hashes
     mixed = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
         mixed = _scramble(mixed, 2) + hashes[k : len(hashes) - width + 1 + k]
-    return np.unique(_scramble(mixed, 4))
+    return _scramble(mixed, 4)
 
 
 def _cells(hashes: np.ndarray, seed: int, cells: int) -> np.ndarray:
@@ -106,7 +106,7 @@ def count_table(docs: DataFrame, id_column: str, text_column: str, words: int, c
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, np.int64)
         for _, texts in _texts(batches):
-            found = [np.concatenate([_cells(np.unique(h), 6, cells), _cells(shingle_set(h, words), 8, cells)]) for h in texts]
+            found = [np.concatenate([_cells(np.unique(h), 6, cells), _cells(np.unique(shingle_hashes(h, words)), 8, cells)]) for h in texts]
             total += np.bincount(np.concatenate(found), minlength=cells)
         blocks = total.reshape(-1, min(BLOCK, cells))
         used = np.flatnonzero(blocks.any(axis=1))
@@ -134,54 +134,49 @@ def prefix_length(size: int, percent: int) -> int:
     return size + (-size * percent) // 100 + 1
 
 
-def shingle_prefixes(docs: DataFrame, rarity, id_column: str, text_column: str, words: int, percent: int, orders: int) -> DataFrame:
-    """(id, digest, n_shingles, first, others): every document's prefixes under all orders.
+class ShingleSet:
+    """The distinct shingles of one text, sorted by hash."""
+
+    def __init__(self, hashes: np.ndarray, words: int):
+        import xxhash
+
+        self.shingles, self.places = np.unique(shingle_hashes(hashes, words), return_index=True)
+        self.digest = xxhash.xxh3_128_digest(self.shingles.astype("<u8").tobytes())
+        self.hashes, self.width = hashes, min(words, len(hashes))
+
+    def rarity(self, classes: np.ndarray) -> np.ndarray:
+        """Each shingle's class: the least of its own cell's and its words' cells'."""
+        per_word = classes[_cells(self.hashes, 6, len(classes))]
+        own = classes[_cells(self.shingles, 8, len(classes))]
+        return np.minimum.reduce([own, *(per_word[self.places + k] for k in range(self.width))]).astype(np.uint64)
+
+    def prefixes(self, classes: np.ndarray, orders: range, percent: int) -> list[np.ndarray]:
+        """The first shingles under each of the orders, sorted by it."""
+        if not self.width:
+            return [self.shingles.view(np.int64) for _ in orders]
+        take, rare, found = prefix_length(len(self.shingles), percent), self.rarity(classes), []
+        for order in orders:
+            key = rare << np.uint64(58) | _scramble(self.shingles, 10 + 2 * order) >> np.uint64(6)
+            first = np.argpartition(key, take - 1)[:take]
+            found.append(self.shingles[first[np.argsort(key[first])]].view(np.int64))
+        return found
+
 
-    ``rarity`` is the broadcast table of classes. ``first`` is sorted by its order.
+def shingle_prefixes(docs: DataFrame, rarity, id_column: str, text_column: str, words: int, percent: int) -> DataFrame:
+    """(id, digest, n_shingles, first): every document's prefix under the first order, sorted by it.
+
+    ``rarity`` is the broadcast table of classes.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-
-        classes = rarity.value
         for batch, texts in _texts(batches):
-            sizes, digests, first, others = [], [], [], []
-            for hashes in texts:
-                shingles = shingle_set(hashes, words)
-                take = prefix_length(len(shingles), percent) if len(shingles) else 0
-                sizes.append(len(shingles))
-                digests.append(xxhash.xxh3_128_digest(shingles.astype("<u8").tobytes()))
-                prefixes = []
-                if take:
-                    rare = _rarest(hashes, shingles, classes, words)
-                    for k in range(orders):
-                        key = rare << np.uint64(58) | _scramble(shingles, 10 + 2 * k) >> np.uint64(6)
-                        near = np.argpartition(key, take - 1)[:take] if take < len(key) else np.arange(len(key))
-                        prefixes.append(shingles[near[np.argsort(key[near])]].view(np.int64))
-                first.append(prefixes[0] if take else np.empty(0, np.int64))
-                others.append([p.tolist() for p in prefixes[1:]])
-            columns = [batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64())]
-            columns += [pa.array(first, pa.list_(pa.int64())), pa.array(others, pa.list_(pa.list_(pa.int64())))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "n_shingles", "first", "others"])
-
-    schema = f"id {id_type}, digest binary, n_shingles long, first array<long>, others array<array<long>>"
-    return docs.select(id_column, text_column).mapInArrow(compute, schema)
-
-
-def _rarest(hashes: np.ndarray, shingles: np.ndarray, classes: np.ndarray, words: int) -> np.ndarray:
-    """Each shingle's class of rarity: the least of its own cell and its words' cells."""
-    width = min(words, len(hashes))
-    runs = len(hashes) - width + 1
-    per_word = classes[_cells(hashes, 6, len(classes))]
-    least = np.minimum.reduce([per_word[k : k + runs] for k in range(width)])
-    mixed = np.full(runs, width, np.uint64)
-    for k in range(width):
-        mixed = _scramble(mixed, 2) + hashes[k : runs + k]
-    # Equal shingles have the same words, so any of their places will do.
-    by_shingle = np.empty(len(shingles), np.uint8)
-    by_shingle[np.searchsorted(shingles, _scramble(mixed, 4))] = least
-    return np.minimum(by_shingle, classes[_cells(shingles, 8, len(classes))]).astype(np.uint64)
+            sets = [ShingleSet(h, words) for h in texts]
+            first = [s.prefixes(rarity.value, range(1), percent)[0] for s in sets]
+            columns = [batch.column(0), pa.array([s.digest for s in sets], pa.binary()), pa.array([len(s.shingles) for s in sets], pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(first, pa.list_(pa.int64()))], ["id", "digest", "n_shingles", "first"])
+
+    return docs.select(id_column, text_column).mapInArrow(compute, f"id {id_type}, digest binary, n_shingles long, first array<long>")
 
 
 def _needed(size_a: Column, size_b: Column, percent: int) -> Column:
@@ -196,38 +191,37 @@ def _can_meet(a: str, b: str, percent: int) -> Column:
     return left * (100 + percent) >= _needed(size_a, size_b, percent)
 
 
-def similar_pairs(candidates: DataFrame, sets: DataFrame, docs: DataFrame, id_column: str, text_column: str, words: int, percent: int) -> DataFrame:
+def similar_pairs(
+    candidates: DataFrame, sets: DataFrame, docs: DataFrame, rarity, id_column: str, text_column: str, words: int, percent: int, orders: int
+) -> DataFrame:
     """Those pairs (a, b) of ``candidates`` that meet under all other orders and are similar enough."""
-    others = sets.select("node", "others")
-    meets = F.forall(F.zip_with("others_a", "others_b", F.arrays_overlap), lambda met: met)
-    passed = staged(
-        candidates.join(others.toDF("a", "others_a"), "a").join(others.toDF("b", "others_b"), "b").where(meets).select("a", "b")
-    )
     folder = f"{checkpoint_root(docs.sparkSession)}/shingle-sets-{uuid.uuid4().hex}"
+    nodes = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # A written table has a known size, so Spark moves the texts only if it is large.
-    nodes = passed.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     nodes.join(sets, "node").select("node", "id", "digest").write.parquet(folder)
     wanted = docs.sparkSession.read.parquet(folder)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-
         for _, texts in _texts(batches):
-            found = [shingle_set(h, words) for h in texts]
-            digests = pa.array([xxhash.xxh3_128_digest(s.astype("<u8").tobytes()) for s in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([digests, pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["digest", "shingles"])
+            found = [ShingleSet(h, words) for h in texts]
+            others = [[p.tolist() for p in s.prefixes(rarity.value, range(1, orders), percent)] for s in found]
+            columns = [pa.array([s.digest for s in found], pa.binary()), pa.array(others, pa.list_(pa.list_(pa.int64())))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([s.shingles.view(np.int64) for s in found], pa.list_(pa.int64()))], ["digest", "others", "shingles"])
 
     ids = wanted.select("id").distinct()
     texts = docs.select(docs[id_column].alias("own_id"), docs[text_column].alias("text")).join(ids, F.col("own_id").eqNullSafe(F.col("id")), "left_semi")
-    shingles = texts.mapInArrow(compute, "digest binary, shingles array<long>").dropDuplicates(["digest"])
-    shingles = staged(shingles.join(wanted, "digest").select("node", "shingles"))
+    whole = texts.mapInArrow(compute, "digest binary, others array<array<long>>, shingles array<long>").join(wanted, "digest")
+    whole = staged(whole.select("node", "others", "shingles").dropDuplicates(["node"]))
+
+    def both(pairs: DataFrame, column: str) -> DataFrame:
+        values = whole.select("node", column)
+        return pairs.join(values.toDF("a", f"{column}_a"), "a").join(values.toDF("b", f"{column}_b"), "b")
+
+    meet = F.forall(F.zip_with("others_a", "others_b", F.arrays_overlap), lambda met: met)
+    passed = both(candidates, "others").where(meet).select("a", "b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (
-        passed.join(shingles.toDF("a", "shingles_a"), "a")
-        .join(shingles.toDF("b", "shingles_b"), "b")
-        .where(shared * (100 + percent) >= _needed(F.size("shingles_a"), F.size("shingles_b"), percent))
-        .select("a", "b")
-    )
+    similar = shared * (100 + percent) >= _needed(F.size("shingles_a"), F.size("shingles_b"), percent)
+    return both(passed, "shingles").where(similar).select("a", "b")
 
 
 def similar_groups(
@@ -250,16 +244,17 @@ def similar_groups(
     """
     spark = docs.sparkSession
     rarity = spark.sparkContext.broadcast(count_table(docs, id_column, text_column, words, cells))
-    found = staged(shingle_prefixes(docs, rarity, id_column, text_column, words, percent, orders))
-    distinct = found.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("first").alias("first"), F.first("others").alias("others"))
+    found = staged(shingle_prefixes(docs, rarity, id_column, text_column, words, percent))
+    distinct = found.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("first").alias("first"))
     sets = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     entries = sets.select("node", "n", F.posexplode("first").alias("place", "shingle"))
     centres = entries.groupBy("shingle").agg(F.min(F.struct("place", "n", "node")).alias("centre"), F.count(F.lit(1)).alias("met")).where("met > 1")
     entries = staged(entries.join(centres.drop("met"), "shingle"))
     near_centre = entries.select(F.struct("place", "n", "node").alias("own"), "centre").where("own.node != centre.node").where(_can_meet("own", "centre", percent))
-    candidates = near_centre.select(F.col("own.node").alias("a"), F.col("centre.node").alias("b")).distinct()
-    links = staged(similar_pairs(candidates, sets, docs, id_column, text_column, words, percent))
+    candidates = staged(near_centre.select(F.col("own.node").alias("a"), F.col("centre.node").alias("b")).distinct())
+    rules = (rarity, id_column, text_column, words, percent, orders)
+    links = staged(similar_pairs(candidates, sets, docs, *rules))
 
     # What is not connected by now is compared with all that it meets.
     part = connected_components(links).toDF("node", "part")
@@ -270,7 +265,7 @@ def similar_groups(
     once = (F.col("own.part") == F.col("main")) | (F.col("stray.node") < F.col("own.node"))
     more = strays.join(placed, "shingle").where(F.col("own.part") != F.col("stray.part")).where(once).where(_can_meet("stray", "own", percent))
     more = more.select(F.col("stray.node").alias("a"), F.col("own.node").alias("b")).distinct().join(candidates, ["a", "b"], "left_anti")
-    links = links.union(similar_pairs(more, sets, docs, id_column, text_column, words, percent))
+    links = links.union(similar_pairs(staged(more), sets, docs, *rules))
 
     members = sets.select("node", "digest", "id").join(connected_components(links).toDF("node", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
     least = members.groupBy("part").agg(F.min("id").alias("component_id"))
