@@ -114,7 +114,12 @@ def etl_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Key, not-null and foreign-key violations of the twelve warehouse tables."""
-    return audit.constraint_violations(model.build_warehouse(exports(spark, root)))
+    ex = exports(spark, root)
+    tables = model.build_warehouse(ex)
+    # The large facts are built from the few export columns that the rules need.
+    for build in (model.fact_order, model.fact_payment, model.fact_order_item):
+        tables[build.__name__] = build(ex, audit.columns_checked(build.__name__))
+    return audit.constraint_violations(tables)
 
 
 def menu_leaders(spark: SparkSession, root: str) -> DataFrame:
