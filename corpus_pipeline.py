@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.llm import exact_dedup, mixing, packing, simhash, site_quality
 from tillsight.session import checkpoint_root
@@ -16,18 +17,23 @@ from tillsight.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that their text and their source speak for."""
+    """Documents that their text and their source speak for.
+
+    Nulls are judged like other values; an empty table stays empty.
+    """
     model = site_quality.fit_text_model(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
-    return site_quality.judge(docs, model, docs["source"], docs["lang"]).where("accepted").select(*docs.columns)
+    # In a struct, so that no column of theirs is taken for a result.
+    held = docs.select(F.struct(*docs.columns).alias("document"), "text", "source", "lang")
+    return site_quality.judge(held, model, held["source"], held["lang"]).where("accepted").select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text; null texts count as empty ones."""
     return exact_dedup.drop_copies(docs)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; texts without words are one group."""
     return simhash.drop_near_duplicates(docs)
 
 

@@ -113,8 +113,8 @@ def test_passages_go_from_all_documents_but_the_first(spark):
     assert [got[n]["clean_text"] for n in (3, 4, 5)] == [texts[3], None, ""]
 
 
-def cleaned(spark, texts):
-    return [r["clean_text"] for r in sentence_spans.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()]
+def cleaned(spark, texts, **options):
+    return [r["clean_text"] for r in sentence_spans.remove_repeated_passages(documents(spark, texts), **options).orderBy("doc_id").collect()]
 
 
 def test_short_passages_go_up_to_their_ends(spark):
@@ -132,7 +132,14 @@ def test_passages_of_very_short_lines_go_whole(spark):
     names = "\n".join(f"name{n}" for n in range(30)) + "\n"
     uneven = f"{sentence(1, 10)}\n{sentence(2, 3)}\n{sentence(3, 2)}\n"
     texts = [f"{sentence(20)}\n{names}{sentence(21)}\n{uneven}{sentence(22)}", f"{sentence(30)}\n{names}{sentence(31)}\n{uneven}{sentence(32)}"]
-    assert cleaned(spark, texts) == [texts[0], "\n".join(sentence(n) for n in (30, 31, 32))]
+    assert cleaned(spark, texts, min_words=8) == [texts[0], "\n".join(sentence(n) for n in (30, 31, 32))]
+
+
+def test_stock_sentences_stay(spark):
+    # Made up for the test: a greeting that two letters share.
+    greeting = "Thank you for reading. See you next week."
+    texts = [f"{sentence(1)} {greeting}", f"{sentence(2)} {greeting}"]
+    assert cleaned(spark, texts) == texts
 
 
 def test_line_breaks_and_blank_lines_do_not_hide_a_passage(spark):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.rows import boxed, unboxed
+from tillsight.llm.rows import boxed, measured, unboxed
 
 # Remainders that a merged run should hold on average, and fingerprints that a
 # task gathers before it hands on a filter.
@@ -75,41 +75,45 @@ def repeated_fingerprints(fingerprints: DataFrame, quotient_bits: int) -> DataFr
     return fingerprints.mapInArrow(build, FILTER).groupBy("quotient").applyInArrow(merge, "fingerprint long")
 
 
-def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with keep_id, group_size, kept and text_sha256 behind its own columns.
-
-    Texts are equal when their bytes are; a null text counts as empty. The row
-    with the largest id of equal texts stays (null ids come last). Rows that
-    repeat both text and id share their verdict; ``drop_copies`` leaves one.
-    """
+def repeated_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row for each text that occurs more than once: its digest, keep_id and group_size."""
     text = F.coalesce(docs[text_column], F.lit(""))
     # A run's expected length stays the same at every size of the table.
     quotient_bits = max(1, (docs.count() // RUN_LENGTH).bit_length())
-    repeated = repeated_fingerprints(docs.select(F.xxhash64(text)), quotient_bits)
+    repeated = measured(repeated_fingerprints(docs.select(F.xxhash64(text)), quotient_bits))
     candidates = docs.select(docs[id_column].alias("id"), text.alias("text"), F.xxhash64(text).alias("fingerprint"))
-    classes = (
+    return measured(
         candidates.join(repeated, "fingerprint", "left_semi")
         .groupBy("text")
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
         .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
+
+
+def _marked(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    text = F.coalesce(docs[text_column], F.lit(""))
+    classes = repeated_texts(docs, id_column, text_column)
     marked = boxed(docs, id=docs[id_column], text_sha256=F.sha2(text, 256)).join(classes, "text_sha256", "left")
-    return unboxed(
+    return (
         marked.withColumn("kept", F.col("group_size").isNull() | F.col("id").eqNullSafe(F.col("keep_id")))
         .withColumn("keep_id", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")))
-        .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long"))),
-        "keep_id",
-        "group_size",
-        "kept",
-        "text_sha256",
+        .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long")))
     )
 
 
+def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with keep_id, group_size, kept and text_sha256 behind its own columns.
+
+    Texts are equal when their bytes are; a null text counts as empty. The row
+    with the largest id of equal texts stays (null ids come last). Rows that
+    repeat both text and id share their verdict; ``drop_copies`` leaves one.
+    """
+    return unboxed(_marked(docs, id_column, text_column), "keep_id", "group_size", "kept", "text_sha256")
+
+
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each text, that with the largest id."""
-    box = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[id_column].alias("id"), docs[text_column].alias("text"))
-    kept = mark_copies(box, "id", "text").where("kept")
-    single = kept.where("group_size = 1")
-    one_of_each = kept.where("group_size > 1").dropDuplicates(["text_sha256"])
-    return single.unionByName(one_of_each).select("row.*")
+    kept = _marked(docs, id_column, text_column).where("kept")
+    # Rows that repeat the id too are all kept so far.
+    return unboxed(kept.where("group_size = 1").unionByName(kept.where("group_size > 1").dropDuplicates(["text_sha256"])))

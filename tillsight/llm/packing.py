@@ -59,26 +59,27 @@ def token_pieces(
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            ids, bounds = encoder(definition.value).encode_with_end(batch.column(1), END_ID)
-            pieces = -(-np.diff(bounds) // max_tokens)
-            doc = np.repeat(np.arange(batch.num_rows), pieces)
-            piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            begin = bounds[doc] + piece * max_tokens
-            end = np.minimum(begin + max_tokens, bounds[doc + 1])
-            parts = [ids[a:b].tobytes() for a, b in zip(begin, end)]
-            columns = [
-                batch.column(0).take(pa.array(doc)),
-                pa.array(piece, pa.int32()),
-                pa.array(piece * max_tokens, pa.int64()),
-                pa.array(end - begin, pa.int64()),
-                pa.array([zlib.crc32(x) for x in parts], pa.int64()),
-            ]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                columns.append(pa.array(parts, pa.binary()))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names)
+        with encoder(definition.value) as words:
+            for batch in small_batches(batches):
+                ids, bounds = words.encode_with_end(batch.column(1), END_ID)
+                pieces = -(-np.diff(bounds) // max_tokens)
+                doc = np.repeat(np.arange(batch.num_rows), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                begin = bounds[doc] + piece * max_tokens
+                end = np.minimum(begin + max_tokens, bounds[doc + 1])
+                parts = [ids[a:b].tobytes() for a, b in zip(begin, end)]
+                columns = [
+                    batch.column(0).take(pa.array(doc)),
+                    pa.array(piece, pa.int32()),
+                    pa.array(piece * max_tokens, pa.int64()),
+                    pa.array(end - begin, pa.int64()),
+                    pa.array([zlib.crc32(x) for x in parts], pa.int64()),
+                ]
+                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                if with_ids:
+                    columns.append(pa.array(parts, pa.binary()))
+                    names.append("ids")
+                yield pa.RecordBatch.from_arrays(columns, names)
         pa.default_memory_pool().release_unused()
 
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"

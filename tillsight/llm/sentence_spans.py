@@ -30,8 +30,9 @@ from tillsight.llm.rows import boxed, unboxed
 
 SENTENCES = 2
 LONG_RUN_WORDS = 40
-# Runs of fewer words say too little to call a repetition copied.
-MIN_WORDS = 8
+# Runs of fewer words say too little to call a repetition copied: greetings, bylines
+# and other stock sentences stay.
+MIN_WORDS = 24
 
 CLOSING_MARKS = ".!?。！？"
 # A sentence with the white space behind it. It ends after closing punctuation that

@@ -94,19 +94,20 @@ def token_sequences(docs: DataFrame, id_column: str, text_column: str, tokenizer
             )
 
         batch_type, compressor = None, zstandard.ZstdCompressor(level=3)
-        for batch in small_batches(batches):
-            batch_type = batch.schema.types[0]
-            ids, bounds = encoder(definition.value).encode_with_end(batch.column(1), END_ID)
-            if len(ids) and ids.max() > np.iinfo(ID_TYPE).max:
-                raise ValueError("the tokenizer has ids of more than 16 bits")
-            owners += zip(batch.column(0).to_pylist(), (len(held) + bounds[1:]).tolist())
-            held = np.concatenate([held, ids.astype(ID_TYPE)])
-            count = len(held) // length
-            if count:
-                yield sequences(count, held)
-                at += count
-                held = held[count * length :]
-                owners = [(d, e - count * length) for d, e in owners if e > count * length]
+        with encoder(definition.value) as words:
+            for batch in small_batches(batches):
+                batch_type = batch.schema.types[0]
+                ids, bounds = words.encode_with_end(batch.column(1), END_ID)
+                if len(ids) and ids.max() > np.iinfo(ID_TYPE).max:
+                    raise ValueError("the tokenizer has ids of more than 16 bits")
+                owners += zip(batch.column(0).to_pylist(), (len(held) + bounds[1:]).tolist())
+                held = np.concatenate([held, ids.astype(ID_TYPE)])
+                count = len(held) // length
+                if count:
+                    yield sequences(count, held)
+                    at += count
+                    held = held[count * length :]
+                    owners = [(d, e - count * length) for d, e in owners if e > count * length]
         if len(held):
             yield sequences(1, np.concatenate([held, np.full(length - len(held), END_ID, ID_TYPE)]))
 

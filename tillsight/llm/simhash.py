@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
-from tillsight.llm.rows import boxed, staged, unboxed
+from tillsight.llm.rows import boxed, measured, staged, unboxed
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -242,5 +242,5 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     tells them apart.
     """
     groups = near_duplicates(docs, id_column, text_column, words, max_bits)
-    dropped = groups.where("id IS NOT NULL AND id != component_id").select("id").distinct()
+    dropped = measured(groups.where("id IS NOT NULL AND id != component_id").select("id").distinct())
     return unboxed(boxed(docs, id=docs[id_column]).join(dropped, "id", "left_anti"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.rows import boxed, staged, unboxed
+from tillsight.llm.rows import boxed, measured, staged, unboxed
 
 # Labelled documents used for fitting, chosen by a hash of their ids.
 SAMPLE_DOCUMENTS = 10_000
@@ -153,7 +153,7 @@ def judge(docs: DataFrame, model: TextModel, host: Column, path: Column, text_co
     rows = boxed(docs, host=host, path=path, text=docs[text_column])
     scored = rows.withColumn("p", model.probability(F.col("text")))
     sites, mean = site_quality(scored.select("host", "path", "p"))
-    sites = sites.withColumnsRenamed({"host": "h", "path": "s"})
+    sites = measured(sites.withColumnsRenamed({"host": "h", "path": "s"}))
     site = F.greatest(F.lit(-STRONGEST / 2), F.least(F.lit(STRONGEST / 2), _log_odds(F.col("site_quality")) - math.log(mean / (1 - mean))))
     joined = scored.join(sites, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("s")))
     judged = joined.withColumn("quality", 1 / (1 + F.exp(-(_log_odds(F.col("p")) + site))))

@@ -2,8 +2,9 @@
 
 A tokenizer whose pieces never span white space gives a text the ids of its
 words, one after the other. Each task therefore encodes every distinct word of
-a batch once and puts the texts together with array operations; words met
-before in the same Python process are remembered up to a fixed number.
+a batch once and puts the texts together with array operations. A task remembers
+the words it has met, up to a fixed number, and forgets them when it ends, so that
+the Python process has its memory back for whatever it runs next.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words one Python process remembers, some 200 bytes each.
+# Words one task remembers, some 200 bytes each.
 REMEMBERED_WORDS = 500_000
 # Bytes of text encoded at once; the arrays for it take some twenty times as much.
 TEXT_BYTES = 2_000_000
@@ -54,9 +56,12 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
+        self.forget()
         self.marks = {c: np.array(self.tokenizer.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in ".,"}
 
+    def forget(self) -> None:
+        self.known: dict[str, bytes] = {"": b""}
+
     def _ids_of(self, words: list[str]) -> list[bytes]:
         """Each word's ids. Most words are ASCII letters, perhaps with a full stop or
         comma behind: the merges of those letters are looked up without the rest of
@@ -106,10 +111,14 @@ class WordEncoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def encoder(definition: str) -> WordEncoder:
-    """This process's encoder of a tokenizer; one definition is held at a time."""
+@contextmanager
+def encoder(definition: str) -> Iterator[WordEncoder]:
+    """This process's encoder of a tokenizer, for one task; one definition is held at a time."""
     key = hash(definition)
     if key not in _encoders:
         _encoders.clear()
         _encoders[key] = WordEncoder(definition)
-    return _encoders[key]
+    try:
+        yield _encoders[key]
+    finally:
+        _encoders[key].forget()
