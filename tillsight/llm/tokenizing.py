@@ -19,9 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words one task remembers, some 200 bytes each.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 # Bytes of text encoded at once; the arrays for it take some twenty times as much.
-TEXT_BYTES = 2_000_000
+TEXT_BYTES = 1_000_000
 
 _encoders: dict[int, WordEncoder] = {}
 
