@@ -18,6 +18,7 @@ import hashlib
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,8 @@ from tillsight.llm.rows import staged
 from tillsight.llm.tokenizing import read_definition, small_batches
 from tillsight.session import checkpoint_root
 
-# Pieces that one process remembers, some 500 bytes each, and characters cut at once.
-REMEMBERED_PIECES = 150_000
+# Pieces that one process remembers, some 400 bytes each, and characters cut at once.
+REMEMBERED_PIECES = 400_000
 BLOCK = 1_000_000
 # Irregular pairs whose counts every task holds, the most frequent ones, and distinct
 # pairs that a task gathers before it hands them on.
@@ -60,16 +61,6 @@ def piece_bytes(piece: str, is_byte: bool) -> bytes:
     return bytes([int(piece[3:5], 16)]) if is_byte else piece.replace(SPACE_MARK, " ").encode()
 
 
-def overlaps(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, bool]]:
-    """Overlapping tokens (i, j) of two covers of the same bytes, and whether a group ends behind them."""
-    found, i, j = [], 0, 0
-    while i < len(ends_a) and j < len(ends_b):
-        a, b = ends_a[i], ends_b[j]
-        found.append((i, j, a == b))
-        i, j = i + (a <= b), j + (b <= a)
-    return found
-
-
 class Aligner:
     """Aligns texts with a byte-level (A) and a sentence-piece tokenizer (B)."""
 
@@ -89,38 +80,56 @@ class Aligner:
         order = sorted(range(self.size_b), key=lambda n: not self.b.is_byte(n))
         same = {self.bytes_b[n]: n for n in order if not (self.b.is_control(n) or self.b.is_unknown(n))}
         self.same_bytes = np.array([same.get(t, -1) for t in self.bytes_a], np.int64)
+        self.lengths_a, self.lengths_b = [len(t) for t in self.bytes_a], [len(t) for t in self.bytes_b]
+        self.names = [str(n) for n in range(max(self.size_a, self.size_b))]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[bytes] = []
-        self.sizes: list[tuple[int, int, int, int]] = []
-        self.links: list[np.ndarray] = []
+        # For each known piece: its groups as text, their number, its tokens and its links.
+        self.groups: list[str] = []
+        self.n_groups: list[int] = []
+        self.n_a: list[int] = []
+        self.n_b: list[int] = []
+        self.links: list[bytes] = []
 
     def learn(self, pieces: list[str]) -> None:
         """Align pieces that are not known yet; each begins with a space."""
         in_a = self.a.encode_batch_fast(pieces, add_special_tokens=False)
         in_b = self.b.encode([p[1:] for p in pieces], num_threads=1)
         for piece, a, b in zip(pieces, in_a, in_b):
-            a = a.ids
-            tokens_a, tokens_b = [self.bytes_a[t] for t in a], [self.bytes_b[t] for t in b]
-            whole = piece.encode()
+            a, whole = a.ids, piece.encode()
+            given_back = b"".join([self.bytes_a[t] for t in a]) == whole == b"".join([self.bytes_b[t] for t in b])
+            # No groups mark a text that cannot be aligned.
+            written, links = self.walk(a, b) if given_back else ([], [])
             self.known[piece] = len(self.groups)
-            if b"".join(tokens_a) != whole or b"".join(tokens_b) != whole:
-                # Marks its text as one that cannot be aligned.
-                self.groups.append(b"")
-                self.sizes.append((0, 0, 0, 0))
-                self.links.append(np.empty(0, np.int64))
-                continue
-            found = overlaps(np.cumsum([len(t) for t in tokens_a]).tolist(), np.cumsum([len(t) for t in tokens_b]).tolist())
-            written, first_a, first_b = [], 0, 0
-            for i, j, ends in found:
-                if ends:
-                    written.append(f"{','.join(map(str, a[first_a : i + 1]))}|{','.join(map(str, b[first_b : j + 1]))}")
-                    first_a, first_b = i + 1, j + 1
-            self.groups.append(";".join(written).encode())
-            self.sizes.append((len(a), len(b), len(written), len(found)))
-            self.links.append(np.array([a[i] * self.size_b + b[j] for i, j, _ in found], np.int64))
+            self.groups.append(";".join(written))
+            self.n_groups.append(len(written))
+            self.n_a.append(len(a))
+            self.n_b.append(len(b))
+            self.links.append(array("q", links).tobytes())
+
+    def walk(self, a: list[int], b: list[int]) -> tuple[list[str], list[int]]:
+        """Groups and links of two covers of the same bytes, from the first tokens to the last."""
+        lengths_a, lengths_b, names = self.lengths_a, self.lengths_b, self.names
+        written, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
+        end_a, end_b = lengths_a[a[0]], lengths_b[b[0]]
+        while True:
+            links.append(a[i] * self.size_b + b[j])
+            if end_a < end_b:
+                i += 1
+                end_a += lengths_a[a[i]]
+            elif end_b < end_a:
+                j += 1
+                end_b += lengths_b[b[j]]
+            else:
+                i, j = i + 1, j + 1
+                written.append(f"{','.join([names[t] for t in a[first_i:i]])}|{','.join([names[t] for t in b[first_j:j]])}")
+                if i == len(a):
+                    return written, links
+                first_i, first_j = i, j
+                end_a += lengths_a[a[i]]
+                end_b += lengths_b[b[j]]
 
     def blocks(self, text: str) -> Iterator[list[str]]:
         """The pieces of a space and ``text``, about ``BLOCK`` characters at a time."""
@@ -140,7 +149,8 @@ class Aligner:
         nothing = (0, 0, 0, 0), "", np.empty(0, np.int64), np.empty(0, np.int64)
         if not text:
             return nothing
-        sizes, digest, links, times = np.zeros(4, np.int64), hashlib.sha256(), [], []
+        n_a = n_b = n_groups = n_links = 0
+        digest, links, times = hashlib.sha256(), [], []
         for n, pieces in enumerate(self.blocks(text)):
             if len(self.known) > REMEMBERED_PIECES:
                 self.forget()
@@ -151,15 +161,19 @@ class Aligner:
             written = [self.groups[k] for k in at]
             if not all(written):
                 return nothing
-            digest.update((b";" if n else b"") + b";".join(written))
-            sizes += np.array([self.sizes[k] for k in at], np.int64).sum(axis=0)
-            found, counts = np.unique(np.concatenate([self.links[k] for k in at]), return_counts=True)
+            digest.update(f"{';' if n else ''}{';'.join(written)}".encode())
+            n_a += sum([self.n_a[k] for k in at])
+            n_b += sum([self.n_b[k] for k in at])
+            n_groups += sum([self.n_groups[k] for k in at])
+            linked = np.frombuffer(b"".join([self.links[k] for k in at]), np.int64)
+            n_links += len(linked)
+            found, counts = np.unique(linked, return_counts=True)
             links.append(found)
             times.append(counts)
         if len(links) > 1:
             distinct, index = np.unique(np.concatenate(links), return_inverse=True)
             links, times = [distinct], [np.bincount(index, np.concatenate(times)).astype(np.int64)]
-        return tuple(sizes.tolist()), digest.hexdigest(), links[0], times[0]
+        return (n_a, n_b, n_groups, n_links), digest.hexdigest(), links[0], times[0]
 
 
 def aligner(definition_a: str, model_b: bytes) -> Aligner:
