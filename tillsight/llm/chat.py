@@ -49,9 +49,14 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     return distinct.join(inside, "last", "left_anti").select("conv_id", F.col("last.position").alias("turns"), "copies")
 
 
+def without_marks(text: Column) -> Column:
+    """Text whose turn marks are pulled apart by spaces, so that they neither end a turn nor begin one."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
 def rendered(role: Column, text: Column) -> Column:
     """One turn in chat markup."""
-    return F.concat(F.lit(TURN_START), F.coalesce(role, F.lit("")), F.lit("\n"), F.coalesce(text, F.lit("")), F.lit(TURN_END + "\n"))
+    return F.concat(F.lit(TURN_START), without_marks(role), F.lit("\n"), without_marks(text), F.lit(TURN_END + "\n"))
 
 
 def format_conversations(conversations: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
@@ -63,8 +68,9 @@ def format_conversations(conversations: DataFrame, conversation: str = "conv_id"
 
     Repeated rows count once. Turns without a number come after the others; turns
     with the same number stand in order of role, then of a hash of their text. A
-    null role or text is rendered as empty. Rows without a conversation id belong
-    to no conversation and are left out.
+    null role or text is rendered as empty, and turn marks inside them as plain text
+    (``<| im_end |>``). Rows without a conversation id belong to no conversation and
+    are left out. An empty table gives an empty result.
     """
     turns = conversations.select(
         conversations[conversation].alias("conv_id"), conversations[turn].alias("turn"), conversations[role].alias("role"), conversations[text].alias("text")

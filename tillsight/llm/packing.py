@@ -6,13 +6,15 @@ sequences depends on their lengths alone, so the plan is made from a count of
 pieces per length, which never has more rows than a sequence has tokens:
 
 * *Bin completion.* The longest piece left must go somewhere; ``fillings`` lists
-  the sets of shorter pieces that could complete its sequence and that no other
-  set dominates. A filling is used as often as its counts allow.
-* *Branch and bound.* The first descent takes the best-fitting filling each time.
-  Later ones try the others, and a branch ends as soon as the tokens it has
-  wasted rule out a better plan than the best so far. The search stops at the
-  lower bound (all tokens divided by the sequence length) or after a fixed
-  number of steps, with the best plan found.
+  all sets of other pieces that could complete its sequence and that no other
+  set dominates, as they are asked for. A filling is used as often as its counts
+  allow, then less often.
+* *Branch and bound.* The first descent takes the best-fitting filling each time,
+  which gives the first plan. Later ones try the others, and a branch ends as soon
+  as the tokens it has wasted rule out a better plan than the best so far. The
+  search ends when nothing is left to try or the plan meets ``fewest_sequences``.
+  Finding the best plan can take longer than anyone can wait; after ``SEARCH_STEPS``
+  the best plan found is used. It holds all pieces like any other.
 
 The plan is a table of runs: the n-th piece of a length takes the n-th place
 that the plan has for that length.
@@ -35,9 +37,8 @@ from tillsight.operators.sequence import number_rows
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Fillings compared for one longest piece, and steps of the whole search.
-FILLINGS = 6
-SEARCH_STEPS = 60_000
+# Sequence contents tried in the whole search.
+SEARCH_STEPS = 20_000
 
 Filling = tuple[int, ...]
 
@@ -86,91 +87,122 @@ def token_pieces(
     return docs.select(id_column, text_column).mapInArrow(cut, schema + (", ids binary" if with_ids else ""))
 
 
-def fillings(room: int, counts: dict[int, int], lengths: list[int]) -> list[Filling]:
-    """Undominated sets of pieces for ``room`` free tokens, best fit first.
+def fillings(room: int, counts: dict[int, int]) -> Iterator[Filling]:
+    """Every undominated set of the counted pieces for ``room`` free tokens, best fit first.
 
-    ``lengths`` are the lengths that are left, ascending. One piece dominates
-    every set of no more tokens, so a set is kept only if it fills more than
-    the sets that begin with a longer piece.
+    A set is dominated if one piece outside it could take the place of some of its
+    pieces, or of none, without wasting more: then a plan with that piece is no worse.
     """
-    found: list[tuple[int, Filling]] = []
-    best = -1
-    at = bisect_right(lengths, room) - 1
-    for first in range(at, max(-1, at - FILLINGS), -1):
-        chosen, left, k = [], room, first
-        while k >= 0 and left > 0:
-            length = lengths[k]
-            if length > left:
-                k = bisect_right(lengths, left, 0, k) - 1
-                continue
-            exact = left - length
-            if chosen and exact and counts.get(left, 0) > chosen.count(left):
-                length = left
-            if counts[length] > chosen.count(length):
-                chosen.append(length)
-                left -= length
-            else:
-                k -= 1
-        if chosen and room - left > best:
-            best = room - left
-            found.append((left, tuple(chosen)))
-            if left == 0:
-                break
-    return [f for _, f in sorted(found)] or [()]
+    lengths = sorted(n for n, c in counts.items() if c > 0 and n <= room)
+    # Sums that the k shortest lengths can make, as bits.
+    sums = [1]
+    for n in lengths:
+        made, copies, step = sums[-1], min(counts[n], room // n), 1
+        while copies > 0:
+            made |= made << n * min(step, copies)
+            copies -= step
+            step *= 2
+        sums.append(made & ((2 << room) - 1))
+
+    def sets(k: int, total: int) -> Iterator[Filling]:
+        if total == 0:
+            yield ()
+            return
+        for j in range(bisect_right(lengths, total, 0, k) - 1, -1, -1):
+            n = lengths[j]
+            for copies in range(min(counts[n], total // n), 0, -1):
+                if sums[j] >> total - copies * n & 1:
+                    for rest in sets(j, total - copies * n):
+                        yield (n,) * copies + rest
+            if not sums[j] >> total & 1:
+                return
+
+    every = sum(1 << n for n in lengths)
+
+    def dominated(chosen: Filling, waste: int) -> bool:
+        one = several = 0
+        for n in chosen:
+            several |= several << n | one << n
+            one |= 1 << n
+        outside = every & ~sum(1 << n for n in set(chosen) if chosen.count(n) == counts[n])
+        replaceable, reach = one | several | 1, several
+        for more in range(1, waste + 1):
+            reach |= replaceable << more
+        return bool(reach & outside)
+
+    for total in range(room, -1, -1):
+        if sums[-1] >> total & 1:
+            for chosen in sets(len(lengths), total):
+                if not dominated(chosen, room - total):
+                    yield chosen
+
+
+def fewest_sequences(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no plan can undercut.
+
+    Pieces of over half a sequence never share one. Of the others, those of at least
+    k tokens fit only beside pieces that leave k tokens free; the best k counts.
+    """
+    number = np.zeros(capacity + 1, np.int64)
+    number[list(counts)] = list(counts.values())
+    tokens = np.cumsum(number * np.arange(capacity + 1))
+    number = np.cumsum(number)
+    half = capacity // 2
+    k = np.arange(1, half + 2)
+    beside = number[capacity - k] - number[half] if half else 0
+    free = beside * capacity - (tokens[capacity - k] - tokens[half])
+    over = np.maximum(tokens[half] - tokens[k - 1] - free, 0)
+    return int(np.max(number[-1] - number[half] - (-over // capacity)))
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS, steps: int = SEARCH_STEPS) -> list[tuple[Filling, int]]:
     """Contents of sequences, and how many sequences have them, for pieces counted by length."""
     counts = {n: c for n, c in histogram.items() if c > 0}
-    total = sum(n * c for n, c in counts.items())
-    bound = -(-total // capacity)
-    best: list[tuple[Filling, int]] | None = None
+    total, bound = sum(n * c for n, c in counts.items()), fewest_sequences(counts, capacity)
+    best: list[tuple[Filling, int]] = []
     fewest = float("inf")
-    path: list[tuple[Filling, int, int]] = []  # contents, times, sequences so far
-    open_choices: list[list[Filling]] = []
-    lengths = sorted(counts)
+    path: list[tuple[Filling, int]] = []
+    seen: dict[int, int] = {}  # pieces left, and the sequences it took to leave them
+    used = wasted = 0
+
+    def options() -> Iterator[tuple[Filling, int]]:
+        longest = max(counts)
+        for filling in fillings(capacity - longest, counts | {longest: counts[longest] - 1}):
+            contents = (longest, *filling)
+            for times in range(min(counts[n] // contents.count(n) for n in set(contents)), 0, -1):
+                yield contents, times
 
     def change(contents: Filling, times: int) -> None:
         for n in contents:
-            before = counts.get(n, 0)
-            counts[n] = before + times
-            if before == 0 and times:
-                lengths.insert(bisect_right(lengths, n), n)
-            elif counts[n] == 0:
-                lengths.pop(bisect_right(lengths, n) - 1)
-
-    used, wasted = 0, 0
-    while True:
+            counts[n] = counts.get(n, 0) + times
+            if counts[n] == 0:
+                del counts[n]
+
+    levels = [options()] if counts else []
+    while levels and fewest > bound and (steps > 0 or not best):
         steps -= 1
-        if not lengths:
-            if used < fewest:
-                best, fewest = [(c, t) for c, t, _ in path], used
-            choices: list[Filling] = []
-        elif wasted > (fewest - 1) * capacity - total:
-            choices = []
-        else:
-            longest = lengths[-1]
-            change((longest,), -1)
-            choices = [(longest, *f) for f in fillings(capacity - longest, counts, lengths)][::-1]
-            change((longest,), 1)
-        if fewest <= bound or (steps < 0 and best is not None):
-            return best or []
-        open_choices.append(choices)
-        while open_choices and not open_choices[-1]:
-            open_choices.pop()
+        contents, times = next(levels[-1], ((), 0))
+        waste = capacity - sum(contents)
+        # Fillings come in order of waste, so the first that wastes too much ends its level.
+        if not times or total + wasted + waste > (fewest - 1) * capacity:
+            levels.pop()
             if path:
-                contents, times, before = path.pop()
+                contents, times = path.pop()
                 change(contents, times)
+                used -= times
                 wasted -= (capacity - sum(contents)) * times
-                used = before
-        if not open_choices:
-            return best or []
-        contents = open_choices[-1].pop()
-        times = min(counts[n] // contents.count(n) for n in set(contents))
+            continue
+        path.append((contents, times))
         change(contents, -times)
-        path.append((contents, times, used))
         used += times
-        wasted += (capacity - sum(contents)) * times
+        wasted += waste * times
+        if not counts and used < fewest:
+            best, fewest = list(path), used
+        left = hash(frozenset(counts.items()))
+        again = seen.get(left, used + 1) <= used
+        seen[left] = min(used, seen.get(left, used))
+        levels.append(iter(()) if again or not counts else options())
+    return best
 
 
 def places(plan: list[tuple[Filling, int]]) -> tuple[np.ndarray, ...]:
