@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import table_dir
-from tillsight.operators import audit, sales
+from tillsight.operators import audit, model, sales
 from tillsight.operators.typing import order_lines
 from tillsight.plans import guests as guest_plans
+from tillsight.plans import model as model_plans
 from tillsight.plans import reports
 from tillsight.plans import warehouse as warehouse_jobs
 from tillsight.schemas import TABLES
@@ -88,3 +90,11 @@ def test_guest_dashboard_holds_every_section(spark):
     assert counts["kpis"] == 1 and counts["customer_counts"] == 1
     assert counts["profiles"] == counts["customer_pages"] == customers
     assert counts["top_items"] <= 5 and counts["recent_orders"] <= 10
+
+
+@pytest.mark.parametrize("job", [model_plans.menu_leaders, reports.single_day_dashboard])
+def test_leaving_older_items_unread_changes_no_result(spark, monkeypatch, job):
+    root = table_dir("odd")
+    found = sorted(map(str, job(spark, root).collect()))
+    monkeypatch.setattr(model, "items_since", lambda exports, start: exports)
+    assert found and found == sorted(map(str, job(spark, root).collect()))

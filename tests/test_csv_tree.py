@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from tillsight.operators.model import Exports
+from tillsight.sources import export_store
 from tillsight.sources.csv_tree import read_export_tables, read_export_tree
 from tillsight.sources.tables import EXPORT_FILES
 
@@ -93,3 +94,39 @@ def test_wide_files_unnamed_cells_and_foreign_folders(spark, scratch):
     _write(scratch, "backup", "old", "OrderDetails", b"Order Id,Amount\n99,9.00\n")
     rows = {r.order_id: (r.business_day, r.amount) for r in read_export_tree(spark, scratch).collect()}
     assert rows == {11: ("20250301", "1.00"), 12: ("20250302", "2.00"), 13: ("20250302", "3.00"), 14: ("20250303", "4.00")}
+
+
+def test_surplus_far_beyond_the_header_drops_the_row(spark, scratch):
+    # Made-up rows for the test.
+    far = "," * 200 + "x"
+    _write(scratch, "7", "20250301", "OrderDetails", f"Order Id,Server\r\n1,Ana{far}\r\n\r\n2,5\" pan\r\n,Bo\r\n".encode())
+    rows = read_export_tree(spark, scratch).collect()
+    assert [(r.line_no, r.order_id, r.server) for r in rows] == [(2, 2, '5" pan'), (3, None, "Bo")]
+
+
+def test_refresh_reads_only_new_and_changed_files(spark, scratch):
+    # Made-up rows for the test.
+    tree, store = f"{scratch}/tree", f"{scratch}/store"
+
+    def order(day, *ids):
+        _write(tree, "7", day, "OrderDetails", "\n".join(["Order Id,Server", *(f"{n},Ana" for n in ids)]).encode())
+
+    def taken():
+        return sorted((r.business_day, r.export) for r in export_store.refresh(spark, tree, store).collect())
+
+    def stored(table):
+        return sorted(map(tuple, export_store.stored_exports(spark, store)[table].collect()), key=str)
+
+    order("20250301", 1, 2)
+    order("20250302", 3)
+    _write(tree, "7", "20250301", "CashEntries", b"Entry Id,Amount\n5,1.00\n")
+    assert taken() == [("20250301", "CashEntries"), ("20250301", "OrderDetails"), ("20250302", "OrderDetails")]
+    assert taken() == []
+    order("20250301", 1, 2, 4)
+    order("20250303", 6)
+    order("20250302")
+    assert taken() == [("20250301", "OrderDetails"), ("20250302", "OrderDetails"), ("20250303", "OrderDetails")]
+    for table, rows in read_export_tables(spark, tree).items():
+        assert stored(table) == sorted(map(tuple, rows.collect()), key=str)
+    orders = export_store.stored_exports(spark, store)["order_exports"].collect()
+    assert sorted(r.order_id for r in orders) == [1, 2, 4, 6]

@@ -19,8 +19,9 @@ every other export of a day without orders is ignored.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +95,15 @@ class Exports:
         }
 
 
+def items_since(exports: Exports, start: dt.date) -> Exports:
+    """The same exports without item rows of days before ``start``.
+
+    The newest version of a row wins, so an item fact dated from ``start`` on is the same
+    whether or not older rows are there, and the scan need not read them.
+    """
+    return replace(exports, items=exports.items.where(F.col("business_day") >= start.strftime("%Y%m%d")))
+
+
 def latest_version(
     df: DataFrame, key: Sequence[str], order: Sequence[str | Column] = APPLY_ORDER
 ) -> DataFrame:

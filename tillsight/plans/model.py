@@ -125,7 +125,8 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 def menu_leaders(spark: SparkSession, root: str) -> DataFrame:
     """Each store's top five menu items by quantity then sales over the past year."""
     ex = exports(spark, root)
-    items = model.fact_order_item(ex, ("order_id", "menu_item_id", "qty", "net_price", "business_date"))
+    recent = model.items_since(ex, MENU_AS_OF - dt.timedelta(days=max(MENU_LOOKBACK_DAYS, 1)))
+    items = model.fact_order_item(recent, ("order_id", "menu_item_id", "qty", "net_price", "business_date"))
     return sales.menu_leaders(
         items,
         model.order_stores(ex),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,8 +84,11 @@ def single_day_dashboard(spark: SparkSession, root: str) -> DataFrame:
     items = item_lines(filters.filter_date_preset(t.item_exports, newest, "latest"))
     ex = model.Exports.from_tables(t)
     order_fact = model.order_stores(ex)
+    # No store's week begins before that of the store whose newest day is the oldest.
+    oldest = newest.agg(F.min("newest_date")).first()[0]
+    recent = model.items_since(ex, oldest - dt.timedelta(days=DASHBOARD_LOOKBACK_DAYS)) if oldest else ex
     item_fact = model.fact_order_item(
-        ex, ("order_id", "menu_item_id", "qty", "net_price", "business_date")
+        recent, ("order_id", "menu_item_id", "qty", "net_price", "business_date")
     )
     # Per store: item facts from the week before its newest day, no upper bound.
     window = newest.select(

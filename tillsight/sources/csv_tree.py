@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -213,86 +213,84 @@ ID_COLUMNS = (
     "employee_id",
 )
 
-# Text fields read per row beyond the widest header, to tell over-long rows.
-SURPLUS = 32
+_PATH_PARTS = r"/([0-9]+)/([0-9]{8})/([^/]+)\.csv$"
 
-_PATH_PARTS = r"/([0-9]+)/([0-9]{8})/[^/]+$"
+# A field is quoted text, in which a quote is doubled, or whatever stands before the next comma or line end.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_QUOTED = r'^"((?:[^"]++|"")*+)"[ \t]*$'
 
 
-def list_export_files(spark: SparkSession, root: str, export: str) -> DataFrame:
-    """Every ``<store>/<day>/<export>.csv`` under ``root``: path, length, utf8 and header_fields.
+def list_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``<store>/<day>/<export>.csv`` under ``root``, without reading any.
 
-    ``utf8`` says whether the file is valid UTF-8; ``header_fields`` is at least
-    the number of fields in its first line. Files in other folders don't count.
+    One row per file: path, length, modified, export, location_id and
+    business_day. Files in other folders don't count.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"{export}.csv")
-        .load(root)
-    )
-    content = F.col("content").cast("string")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(root)
     return files.where(F.col("path").rlike(_PATH_PARTS)).select(
         "path",
         "length",
-        F.is_valid_utf8(content).alias("utf8"),
-        (F.regexp_count(F.substring_index(content, "\n", 1), F.lit(",")) + 1).alias("header_fields"),
+        F.col("modificationTime").alias("modified"),
+        F.regexp_extract("path", _PATH_PARTS, 3).alias("export"),
+        F.regexp_extract("path", _PATH_PARTS, 1).alias("location_id"),
+        F.regexp_extract("path", _PATH_PARTS, 2).alias("business_day"),
     )
 
 
-def _scan(spark: SparkSession, paths: list[str], encoding: str, width: int) -> DataFrame:
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-    return (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-        .select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.monotonically_increasing_id().alias("_rid"),
-            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_fields"),
-        )
-    )
+def export_schema(headers: Mapping[str, str]) -> StructType:
+    """Columns of an export table read from files."""
+    fields = [StructField(c, StringType()) for c in ("location_id", "business_day")]
+    fields.append(StructField("line_no", IntegerType()))
+    fields += [StructField(name, LongType() if name in ID_COLUMNS else StringType()) for name in headers.values()]
+    return StructType(fields)
 
 
-def _bind(raw: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Rows with fields bound to column names through each file's header."""
-    first = raw.groupBy("_file").agg(
-        F.min("_rid").alias("_header_rid"),
-        F.min_by("_fields", "_rid").alias("_header"),
-    )
-    # Drop a byte-order mark in front of the first header name.
-    header = F.transform(
-        F.col("_header"),
-        lambda h, i: F.when(i == 0, F.regexp_replace(h, "^\\uFEFF", "")).otherwise(h),
-    )
-    first = first.select(
-        "_file",
-        "_header_rid",
-        header.alias("_header"),
+def _plain(field: Column) -> Column:
+    """A field's text without its quotes."""
+    inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(_QUOTED), inside).otherwise(field)
+
+
+def _fields(record: Column) -> Column:
+    """The fields of a record as they stand in the file."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+
+
+def read_export_files(spark: SparkSession, paths: str | list[str], export: str, headers: Mapping[str, str]) -> DataFrame:
+    """Rows of one export's files, at ``paths`` or below; every file is read once.
+
+    A file is one store's day, so a task holds it whole: its encoding is told from
+    its bytes, its header says which field feeds which column, and its records
+    become rows. Blank lines don't count. Rows with more fields than the header
+    are dropped, however far out the surplus stands.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"{export}.csv").load(paths)
+    utf8 = F.col("content").cast("string")
+    text = F.when(F.is_valid_utf8(utf8), utf8).otherwise(F.decode("content", "ISO-8859-1"))
+    # Without a byte-order mark, and with one kind of line end.
+    text = F.regexp_replace(F.regexp_replace(text, "^\\uFEFF", ""), "\\r\\n?", "\n")
+    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda record: record != "")
+    split = files.where(F.col("path").rlike(_PATH_PARTS)).select("path", records.alias("_records"))
+    header = split.select("path", "_records", F.transform(_fields(F.get("_records", F.lit(0))), _plain).alias("_header"))
+    bound = header.select(
+        F.regexp_extract("path", _PATH_PARTS, 1).alias("location_id"),
+        F.regexp_extract("path", _PATH_PARTS, 2).alias("business_day"),
+        F.array(*[F.array_position("_header", vendor).cast("int") for vendor in headers]).alias("_at"),
         # Cells without a name count up to the last one that has one.
-        F.array_max(F.transform(header, lambda h, i: F.when(h.isNotNull(), i + 1))).alias("_width"),
+        F.array_max(F.transform("_header", lambda name, i: F.when(name != "", i + 1))).alias("_width"),
+        F.posexplode("_records").alias("line_no", "_record"),
     )
-    rows = raw.join(first, "_file", "inner").where(F.col("_rid") != F.col("_header_rid"))
-    beyond = F.slice("_fields", F.col("_width") + 1, F.size("_fields"))
-    over_long = F.exists(beyond, lambda field: field.isNotNull())
-    rows = rows.where(~over_long)
-    cols = [
-        F.regexp_extract("_file", _PATH_PARTS, 1).alias("location_id"),
-        F.regexp_extract("_file", _PATH_PARTS, 2).alias("business_day"),
-        (F.col("_rid") - F.col("_header_rid")).cast("int").alias("line_no"),
-    ]
-    for vendor, name in headers.items():
-        pos = F.array_position("_header", vendor).cast("int")
-        value = nullify(F.when(pos > 0, F.element_at("_fields", pos)))
-        if name in ID_COLUMNS:
-            value = value.try_cast("bigint")
-        cols.append(value.alias(name))
-    return rows.select(*cols)
+    rows = bound.where("line_no > 0").withColumn("_fields", _fields(F.col("_record")))
+    rows = rows.where(~F.exists(F.slice("_fields", F.col("_width") + 1, F.size("_fields")), lambda field: field != ""))
+    # As arrays, so that the code for one field is not repeated for every column.
+    found = F.transform("_at", lambda place: F.when(place > 0, F.get("_fields", place - 1)))
+    rows = rows.withColumn("_cells", F.transform(F.transform(found, _plain), nullify))
+    columns = []
+    for n, name in enumerate(headers.values()):
+        cell = F.get("_cells", F.lit(n))
+        columns.append((cell.try_cast("bigint") if name in ID_COLUMNS else cell).alias(name))
+    return rows.select("location_id", "business_day", "line_no", *columns)
 
 
 def read_export_tree(
@@ -301,28 +299,8 @@ def read_export_tree(
     export: str = "OrderDetails",
     headers: Mapping[str, str] = ORDER_HEADERS,
 ) -> DataFrame:
-    """All rows of one export kind across the tree, one row per data line.
-
-    The file list (paths, sizes and encoding flags) is collected to the
-    driver, which holds the listing of any file scan anyway.
-    """
-    files = [r for r in list_export_files(spark, root, export).collect() if r["length"] > 0]
-    parts = []
-    width = max((r["header_fields"] for r in files), default=0) + SURPLUS
-    for utf8, encoding in ((True, "UTF-8"), (False, "ISO-8859-1")):
-        paths = [r["path"] for r in files if bool(r["utf8"]) == utf8]
-        if paths:
-            parts.append(_bind(_scan(spark, paths, encoding, width), headers))
-    if not parts:
-        fields = [StructField(c, StringType()) for c in ("location_id", "business_day")]
-        fields.append(StructField("line_no", IntegerType()))
-        for name in headers.values():
-            fields.append(StructField(name, LongType() if name in ID_COLUMNS else StringType()))
-        return spark.createDataFrame([], StructType(fields))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """All rows of one export kind across the tree, one row per data line."""
+    return read_export_files(spark, root, export, headers)
 
 
 def read_export_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
