@@ -14,7 +14,7 @@ import pytest
 from compare import assert_same_rows
 from compare import table_dir
 
-MODULES = ("sales", "typing", "guests", "model", "catalog", "reports", "warehouse", "operations")
+MODULES = ("sales", "typing", "guests", "model", "catalog", "reports", "warehouse", "operations", "sales_sums")
 
 
 def _pairs():
