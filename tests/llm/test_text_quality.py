@@ -111,3 +111,44 @@ def test_held_out_labels_are_found_again(spark):
     model = site_quality.fit_text_model(docs, labels.where("doc_id % 2 = 0"))
     judged = site_quality.judge(docs, model, docs["source"], docs["lang"]).join(labels.where("doc_id % 2 = 1").withColumnRenamed("quality", "label"), "doc_id")
     assert judged.agg(F.avg((F.col("accepted") == (F.col("label") == 1)).cast("int"))).first()[0] > 0.98
+
+
+def test_words_tell_quality_where_length_and_symbols_do_not(spark):
+    # Made-up texts: both kinds have words of the same lengths and no symbols.
+    chance = random.Random(5)
+    good, bad = ("river", "stone", "garden", "window", "letter"), ("bonus", "prize", "casino", "winner", "jackpt")
+    texts = [" ".join(chance.choices(good if n % 2 else bad, k=30) + chance.choices(good + bad, k=20)) for n in range(400)]
+    docs = documents(spark, texts)
+    first = docs.agg(F.min("doc_id")).first()[0]
+    parity = {r["doc_id"]: (r["text"].split()[0] in good) for r in docs.collect()}
+    labels = spark.createDataFrame([(k, int(v)) for k, v in parity.items()], "doc_id long, quality int")
+    model = site_quality.fit_text_model(docs, labels.where(F.col("doc_id") < first + 200))
+    held_out = model.score(docs.where(F.col("doc_id") >= first + 200), "text").collect()
+    assert len(held_out) == 200
+    assert sum((r["p"] > 0.5) == parity[r["doc_id"]] for r in held_out) >= 190
+
+
+def test_site_estimates_leave_the_document_out(spark):
+    texts = [PROSE, "BUY!! NOW!! $$$", sentence(1), sentence(2) + " ###", None, "", PROSE, sentence(3)]
+    docs = documents(spark, texts).select("doc_id", "text", F.expr("if(doc_id % 3 = 0, null, 'h' || doc_id % 3)").alias("host"), F.expr("'p' || doc_id % 2").alias("path"))
+    labels = docs.select("doc_id", F.when(F.coalesce("text", F.lit("")).rlike("[$#]"), 0).otherwise(1).alias("quality"))
+    rows = site_quality.judge(docs, site_quality.fit_text_model(docs, labels), docs["host"], docs["path"]).collect()
+    scored = spark.createDataFrame([(r["host"], r["path"], r["text_quality"]) for r in rows], "host string, path string, p double")
+    sites, _ = site_quality.site_quality(scored)
+    sums = {(s["host"], s["path"]): s for s in sites.collect()}
+    for row in rows:
+        s = sums[row["host"], row["path"]]
+        prior = s["host_total"] - sum(r["text_quality"] for r in rows if r["host"] == row["host"])
+        weight = s["host_n"] - sum(r["host"] == row["host"] for r in rows)
+        others = [r for r in rows if r["host"] == row["host"] and r["doc_id"] != row["doc_id"]]
+        host = (prior + sum(r["text_quality"] for r in others)) / (weight + len(others))
+        near = [r["text_quality"] for r in others if r["path"] == row["path"]]
+        assert row["host_quality"] == pytest.approx(host)
+        assert row["site_quality"] == pytest.approx((sum(near) + s["of_host"] * host) / (len(near) + s["of_host"]))
+
+
+def test_sites_of_web_addresses(spark):
+    urls = ["https://www.Example.org:80/blog/2024/a.html?x=/b/", "http://user@m.example.net/a", "HTTP://example.com", "example.com/a/b", None]
+    rows = spark.createDataFrame([(n, u) for n, u in enumerate(urls)], "n int, url string").orderBy("n")
+    found = [tuple(r) for r in rows.select(site_quality.host_of(rows["url"]), site_quality.folder_of(rows["url"])).collect()]
+    assert found == [("example.org", "blog"), ("m.example.net", ""), ("example.com", ""), (None, ""), (None, None)]

@@ -1,12 +1,14 @@
 """Judge documents by their text and by the sites they come from.
 
 Evidence from a text is a probability of good quality, from a logistic model over
-a few measures of how the text is written. Evidence from its surroundings is
-what the same model found on the site's other pages, in a hierarchy: all documents,
-hosts, and paths within a host. Each level is a prior for the next. A host with few
-documents keeps close to the corpus, and a path with few keeps close to its host;
-how close follows from how much hosts, and paths, differ in the corpus (an
-empirical Bayes estimate by moments).
+hashed n-grams: its words and their shapes, alone and in pairs. Shapes tell
+shouting, tables and stray symbols in words never seen before. Evidence from its
+surroundings is what the same model found on the site's other pages, in a
+hierarchy: all documents, hosts, and paths within a host. Each level is a prior for
+the next. A host with few documents keeps close to the corpus, and a path with few
+keeps close to its host; how close follows from how much hosts, and paths, differ in
+the corpus (an empirical Bayes estimate by moments). A document is left out of the
+estimates of its own site, so nothing counts twice.
 
 Only grouped sums are shuffled. The model is fitted on a bounded sample of labelled
 documents; the site estimates use every document.
@@ -17,8 +19,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,41 +34,67 @@ SAMPLE_DOCUMENTS = 10_000
 THRESHOLD = 0.5
 # A text's own evidence, in log odds, counts up to this much; a site's up to half of it.
 STRONGEST = 8.0
+FIT_TASKS = 4
+# Numbers that n-grams are hashed to.
+WORD_FEATURES = 1 << 16
+SHAPE_FEATURES = 1 << 12
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-# The kinds of characters that ``measures`` counts, by byte.
-SYMBOLS = b"#*$%&|<>{}\\^~=_+!"
-DIGITS = b"0123456789"
-CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-MEASURES = 5
+def host_of(url: Column) -> Column:
+    """The host of a web address in lower case, without port and leading ``www.``; null if it has none."""
+    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    return F.when(host != "", F.regexp_replace(host, r"^www\.", ""))
 
 
-def measures(text: str | None) -> list[float]:
-    """What the text model looks at; every measure lies between 0 and about 10."""
-    data = (text or "").encode()
-    words = data.split()
-    bytes_of = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
-    shares = [float(bytes_of[list(kind)].sum()) / max(len(data), 1) for kind in (SYMBOLS, DIGITS, CAPITALS)]
-    return [len(set(words)) / max(len(words), 1), 10 * shares[0], 3 * shares[1], 3 * shares[2], math.log10(len(data) + 1) / 2]
+def folder_of(url: Column) -> Column:
+    """The first folder of a web address's path; pages at the top have an empty one."""
+    return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^/?#]+)/", 1)
 
 
-@dataclass(frozen=True)
-class TextModel:
-    """Weights of a logistic model over ``measures``, the last one a constant."""
+def text_terms(docs: DataFrame, text_column: str) -> DataFrame:
+    """``docs`` with the n-grams of each text: ``word_terms`` and ``shape_terms``.
 
-    weights: tuple[float, ...]
+    Texts without words have none.
+    """
+    text = F.trim(F.regexp_replace(F.coalesce(docs[text_column], F.lit("")), WHITE_SPACE, " "))
+    # Letters, capitals in a row and digits each become one character.
+    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"\p{Lu}{2,}", "A"), r"[\p{Ll}\p{Lo}\p{M}]+", "a"), r"\p{N}+", "0")
+    found = docs.withColumn("words", F.split(F.lower(text), " ")).withColumn("shapes", F.split(shape, " "))
+    found = NGram(n=2, inputCol="words", outputCol="word_pairs").transform(found)
+    found = NGram(n=2, inputCol="shapes", outputCol="shape_pairs").transform(found)
+    all_terms = lambda single, pairs: F.filter(F.concat(single, pairs), lambda t: t != "")
+    return found.select(*docs.columns, all_terms("words", "word_pairs").alias("word_terms"), all_terms("shapes", "shape_pairs").alias("shape_terms"))
+
+
+def text_classifier() -> Pipeline:
+    """Logistic regression over hashed terms; the rarer a term, the more it counts."""
+    stages = []
+    for kind, features in (("word", WORD_FEATURES), ("shape", SHAPE_FEATURES)):
+        stages += [
+            HashingTF(numFeatures=features, inputCol=f"{kind}_terms", outputCol=f"{kind}_counts"),
+            IDF(minDocFreq=3, inputCol=f"{kind}_counts", outputCol=f"{kind}_weights"),
+            Normalizer(inputCol=f"{kind}_weights", outputCol=f"{kind}_features"),
+        ]
+    stages.append(VectorAssembler(inputCols=["word_features", "shape_features"], outputCol="features"))
+    stages.append(LogisticRegression(maxIter=40, regParam=1e-5, tol=1e-4, standardization=False))
+    return Pipeline(stages=stages)
 
-    def probability(self, text: Column) -> Column:
-        """Probability of good quality of each text."""
-        weights = np.array(self.weights)
 
-        # Arrow hands over one text at a time; pandas would hold all of a batch as objects.
-        @F.arrow_udf("double")
-        def score(texts: pa.Array) -> pa.Array:
-            found = np.array([[*measures(t.as_py()), 1.0] for t in texts]).reshape(-1, MEASURES + 1)
-            return pa.array(1 / (1 + np.exp(-np.clip(found @ weights, -STRONGEST, STRONGEST))))
+@dataclass(frozen=True)
+class TextModel:
+    """A fitted ``text_classifier``; without one, every text passes."""
+
+    fitted: PipelineModel | None
 
-        return score(text)
+    def score(self, docs: DataFrame, text_column: str) -> DataFrame:
+        """``docs`` with a column ``p``, the probability of good quality of each text."""
+        least = 1 / (1 + math.exp(STRONGEST))
+        if self.fitted is None:
+            return docs.withColumn("p", F.lit(1 - least))
+        found = self.fitted.transform(text_terms(docs, text_column))
+        p = F.greatest(F.lit(least), F.least(F.lit(1 - least), vector_to_array("probability")[1]))
+        return found.select(*docs.columns, p.alias("p"))
 
 
 def fit_text_model(
@@ -83,23 +113,12 @@ def fit_text_model(
         .limit(sample)
     )
     # The sample's size is fixed, so it can go to every task.
-    texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-
-    @F.arrow_udf("array<double>")
-    def measured(values: pa.Array) -> pa.Array:
-        return pa.array([measures(v.as_py()) for v in values], pa.list_(pa.float64()))
-
-    rows = texts.join(F.broadcast(chosen), "id").select("label", measured("text")).collect()
-    good, found = np.array([r[0] for r in rows]), np.array([[*r[1], 1.0] for r in rows]).reshape(-1, MEASURES + 1)
-    if len(np.unique(good)) < 2:
-        return TextModel((0.0,) * MEASURES + (STRONGEST,))
-    weights = np.zeros(MEASURES + 1)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(found @ weights, -30, 30)))
-        slope = found.T @ (good - p) - 0.01 * weights
-        curve = (found * (p * (1 - p) + 1e-6)[:, None]).T @ found + 0.01 * np.eye(MEASURES + 1)
-        weights += np.linalg.solve(curve, slope)
-    return TextModel(tuple(map(float, weights)))
+    texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).join(F.broadcast(chosen), "id")
+    texts = staged(texts.select("label", "text"))
+    if texts.select("label").distinct().count() < 2:
+        return TextModel(None)
+    # A few tasks are enough for the sample, and every step of the fit runs them again.
+    return TextModel(text_classifier().fit(text_terms(texts.coalesce(FIT_TASKS), "text")))
 
 
 def prior_strength(groups: DataFrame, mean: Column) -> float:
@@ -124,7 +143,11 @@ def prior_strength(groups: DataFrame, mean: Column) -> float:
 
 
 def site_quality(scored: DataFrame) -> tuple[DataFrame, float]:
-    """Estimates per (host, path) and the corpus mean, from rows of host, path and p."""
+    """Estimates per (host, path) and the corpus mean, from rows of host, path and p.
+
+    Beside host_quality and site_quality stand the sums they are made of: n and total
+    of the path, host_n and host_total, each host's prior counted in.
+    """
     # One row per path from here on; the texts are read once.
     paths = scored.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("total"), F.sum(F.col("p") * F.col("p")).alias("squares"))
     paths = staged(paths)
@@ -132,11 +155,13 @@ def site_quality(scored: DataFrame) -> tuple[DataFrame, float]:
     every = hosts.agg(F.sum("total") / F.sum("n")).first()[0]
     mean = min(max(every if every is not None else 0.5, 0.001), 0.999)
     of_corpus = prior_strength(hosts, F.lit(mean))
-    hosts = hosts.select("host", ((F.col("total") + of_corpus * mean) / (F.col("n") + of_corpus)).alias("host_quality"))
+    hosts = hosts.select("host", (F.col("n") + of_corpus).alias("host_n"), (F.col("total") + of_corpus * mean).alias("host_total"))
+    hosts = hosts.withColumn("host_quality", F.col("host_total") / F.col("host_n"))
     paths = paths.join(hosts.withColumnRenamed("host", "h"), F.col("host").eqNullSafe(F.col("h"))).drop("h")
     of_host = prior_strength(paths, F.col("host_quality"))
     site = (F.col("total") + of_host * F.col("host_quality")) / (F.col("n") + of_host)
-    return paths.select("host", "path", "host_quality", site.alias("site_quality")), mean
+    sums = ["n", "total", "host_n", "host_total", F.lit(of_host).alias("of_host")]
+    return paths.select("host", "path", "host_quality", site.alias("site_quality"), *sums), mean
 
 
 def _log_odds(p: Column) -> Column:
@@ -146,16 +171,20 @@ def _log_odds(p: Column) -> Column:
 def judge(docs: DataFrame, model: TextModel, host: Column, path: Column, text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with text_quality, host_quality, site_quality, quality and accepted behind its own columns.
 
+    host_quality and site_quality are estimates from the site's other documents.
     ``quality`` joins the text's evidence with how far its site is from the
     average. Null hosts and paths are sites of their own. Null and empty texts
-    are judged by the same measures. An empty table gives an empty result.
+    have the model's base rate. An empty table gives an empty result.
     """
     rows = boxed(docs, host=host, path=path, text=docs[text_column])
-    scored = rows.withColumn("p", model.probability(F.col("text")))
+    scored = model.score(rows, "text").drop("text")
     sites, mean = site_quality(scored.select("host", "path", "p"))
     sites = measured(sites.withColumnsRenamed({"host": "h", "path": "s"}))
     site = F.greatest(F.lit(-STRONGEST / 2), F.least(F.lit(STRONGEST / 2), _log_odds(F.col("site_quality")) - math.log(mean / (1 - mean))))
     joined = scored.join(sites, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("s")))
+    joined = joined.withColumn("host_quality", (F.col("host_total") - F.col("p")) / (F.col("host_n") - 1))
+    others = (F.col("total") - F.col("p") + F.col("of_host") * F.col("host_quality")) / (F.col("n") - 1 + F.col("of_host"))
+    joined = joined.withColumn("site_quality", others)
     judged = joined.withColumn("quality", 1 / (1 + F.exp(-(_log_odds(F.col("p")) + site))))
     return unboxed(
         judged.withColumn("text_quality", F.col("p")).withColumn("accepted", F.col("quality") >= threshold),
