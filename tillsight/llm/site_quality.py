@@ -1,11 +1,12 @@
 """Judge documents by their text and by the sites they come from.
 
-Evidence from a text is a probability of good quality, from a logistic model over
-hashed n-grams: its words and their shapes, alone and in pairs. Shapes tell
-shouting, tables and stray symbols in words never seen before. Evidence from its
-surroundings is what the same model found on the site's other pages, in a
-hierarchy: all documents, hosts, and paths within a host. Each level is a prior for
-the next. A host with few documents keeps close to the corpus, and a path with few
+Evidence from a text is a probability of good quality. It comes from hashed n-grams:
+words, pairs of words, and stretches of the text's shape, in which runs of letters
+count as one. Shapes tell shouting, tables and stray symbols in words never seen before.
+
+Evidence from its surroundings is what the same model found on the site's other pages,
+in a hierarchy: all documents, hosts, and paths within a host. Each level is a prior
+for the next. A host with few documents keeps close to the corpus, and a path with few
 keeps close to its host; how close follows from how much hosts, and paths, differ in
 the corpus (an empirical Bayes estimate by moments). A document is left out of the
 estimates of its own site, so nothing counts twice.
@@ -17,12 +18,11 @@ documents; the site estimates use every document.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +35,16 @@ THRESHOLD = 0.5
 # A text's own evidence, in log odds, counts up to this much; a site's up to half of it.
 STRONGEST = 8.0
 FIT_TASKS = 4
-# Numbers that n-grams are hashed to.
-WORD_FEATURES = 1 << 16
-SHAPE_FEATURES = 1 << 12
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# Words and shapes are hashed to numbers of so many bits.
+WORD_BITS = 16
+SHAPE_BITS = 12
+# Bytes of a text looked at at once; the arrays for them take some forty times as much.
+SLICE_BYTES = 1 << 19
+
+# What a byte is in a text's shape: small letters (and all beyond ASCII), capitals, digits, blanks, or itself.
+KINDS = np.array([ord("a" if b > 127 or chr(b).islower() else "A" if chr(b).isupper() else "0" if chr(b).isdigit() else " " if chr(b) in " \t\n\v\f\r" else chr(b)) for b in range(256)], np.uint8)
+# Odd factors that make a word's hash depend on the order of its letters.
+POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 
 def host_of(url: Column) -> Column:
@@ -52,49 +58,59 @@ def folder_of(url: Column) -> Column:
     return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^/?#]+)/", 1)
 
 
-def text_terms(docs: DataFrame, text_column: str) -> DataFrame:
-    """``docs`` with the n-grams of each text: ``word_terms`` and ``shape_terms``.
-
-    Texts without words have none.
-    """
-    text = F.trim(F.regexp_replace(F.coalesce(docs[text_column], F.lit("")), WHITE_SPACE, " "))
-    # Letters, capitals in a row and digits each become one character.
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"\p{Lu}{2,}", "A"), r"[\p{Ll}\p{Lo}\p{M}]+", "a"), r"\p{N}+", "0")
-    found = docs.withColumn("words", F.split(F.lower(text), " ")).withColumn("shapes", F.split(shape, " "))
-    found = NGram(n=2, inputCol="words", outputCol="word_pairs").transform(found)
-    found = NGram(n=2, inputCol="shapes", outputCol="shape_pairs").transform(found)
-    all_terms = lambda single, pairs: F.filter(F.concat(single, pairs), lambda t: t != "")
-    return found.select(*docs.columns, all_terms("words", "word_pairs").alias("word_terms"), all_terms("shapes", "shape_pairs").alias("shape_terms"))
-
-
-def text_classifier() -> Pipeline:
-    """Logistic regression over hashed terms; the rarer a term, the more it counts."""
-    stages = []
-    for kind, features in (("word", WORD_FEATURES), ("shape", SHAPE_FEATURES)):
-        stages += [
-            HashingTF(numFeatures=features, inputCol=f"{kind}_terms", outputCol=f"{kind}_counts"),
-            IDF(minDocFreq=3, inputCol=f"{kind}_counts", outputCol=f"{kind}_weights"),
-            Normalizer(inputCol=f"{kind}_weights", outputCol=f"{kind}_features"),
-        ]
-    stages.append(VectorAssembler(inputCols=["word_features", "shape_features"], outputCol="features"))
-    stages.append(LogisticRegression(maxIter=40, regParam=1e-5, tol=1e-4, standardization=False))
-    return Pipeline(stages=stages)
+def hashed_terms(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of all words and pairs of words in a text, and of all stretches of its shape."""
+    data = data.lstrip()
+    if not data:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    letters = np.frombuffer(data.lower(), np.uint8)
+    inside = KINDS[letters] != ord(" ")
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    place = np.arange(len(letters)) - np.repeat(starts, np.diff(starts, append=len(letters)))
+    words = np.add.reduceat(letters * inside * POWERS[place % len(POWERS)], starts)
+    terms = np.concatenate([words, words[:-1] * POWERS[1] + words[1:] * POWERS[2]])
+    kinds = KINDS[np.frombuffer(data, np.uint8)]
+    shape = kinds[np.concatenate([[True], kinds[1:] != kinds[:-1]])].astype(np.uint64)
+    stretches = sum((shape[k : len(shape) - 3 + k] << np.uint64(8 * k) for k in range(4)), np.uint64(0)) if len(shape) > 3 else shape[:0]
+    number = lambda hashes, bits: ((hashes * POWERS[1]) >> np.uint64(64 - bits)).astype(np.int64)
+    return number(terms, WORD_BITS), number(stretches, SHAPE_BITS)
+
+
+def count_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """How often each number of ``hashed_terms`` occurs, slice by slice for long texts."""
+    data, counts = (text or "").encode(), (np.zeros(1 << WORD_BITS), np.zeros(1 << SHAPE_BITS))
+    for at in range(0, len(data), SLICE_BYTES):
+        for total, terms in zip(counts, hashed_terms(data[at : at + SLICE_BYTES])):
+            total += np.bincount(terms, minlength=len(total))
+    return counts
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """A fitted ``text_classifier``; without one, every text passes."""
+    """Log odds of each hashed term, and a logistic model over their means in a text, the last weight a constant."""
+
+    terms: tuple[np.ndarray, np.ndarray]
+    weights: tuple[float, float, float]
 
-    fitted: PipelineModel | None
+    def evidence(self, text: str | None) -> list[float]:
+        """Mean log odds of the text's words and of its shape; 0 without any."""
+        data, sums, numbers = (text or "").encode(), [0.0, 0.0], [0, 0]
+        for at in range(0, len(data), SLICE_BYTES):
+            for k, terms in enumerate(hashed_terms(data[at : at + SLICE_BYTES])):
+                sums[k] += float(self.terms[k][terms].sum())
+                numbers[k] += len(terms)
+        return [total / max(n, 1) for total, n in zip(sums, numbers)]
 
     def score(self, docs: DataFrame, text_column: str) -> DataFrame:
         """``docs`` with a column ``p``, the probability of good quality of each text."""
-        least = 1 / (1 + math.exp(STRONGEST))
-        if self.fitted is None:
-            return docs.withColumn("p", F.lit(1 - least))
-        found = self.fitted.transform(text_terms(docs, text_column))
-        p = F.greatest(F.lit(least), F.least(F.lit(1 - least), vector_to_array("probability")[1]))
-        return found.select(*docs.columns, p.alias("p"))
+
+        # Arrow hands over one text at a time; pandas would hold all of a batch as objects.
+        @F.arrow_udf("double")
+        def probability(texts: pa.Array) -> pa.Array:
+            found = np.array([[*self.evidence(t.as_py()), 1.0] for t in texts]).reshape(-1, 3)
+            return pa.array(1 / (1 + np.exp(-np.clip(found @ np.array(self.weights), -STRONGEST, STRONGEST))))
+
+        return docs.withColumn("p", probability(docs[text_column]))
 
 
 def fit_text_model(
@@ -105,7 +121,11 @@ def fit_text_model(
     label_column: str = "quality",
     sample: int = SAMPLE_DOCUMENTS,
 ) -> TextModel:
-    """Fit on at most ``sample`` labelled documents. Without both labels the model passes everything."""
+    """Fit on at most ``sample`` labelled documents. Without both labels the model passes everything.
+
+    One half gives the terms' log odds. The other, which has not shaped them, tells
+    how far words and shapes are to be trusted.
+    """
     chosen = (
         labels.where(labels[id_column].isNotNull() & labels[label_column].isNotNull())
         .select(labels[id_column].alias("id"), labels[label_column].cast("double").alias("label"))
@@ -114,11 +134,39 @@ def fit_text_model(
     )
     # The sample's size is fixed, so it can go to every task.
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).join(F.broadcast(chosen), "id")
-    texts = staged(texts.select("label", "text"))
-    if texts.select("label").distinct().count() < 2:
-        return TextModel(None)
-    # A few tasks are enough for the sample, and every step of the fit runs them again.
-    return TextModel(text_classifier().fit(text_terms(texts.coalesce(FIT_TASKS), "text")))
+    texts = staged(texts.select("label", "text", (F.xxhash64("id", F.lit("half")) % 2 == 0).alias("first")))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {good: (np.zeros(1 << WORD_BITS), np.zeros(1 << SHAPE_BITS)) for good in (False, True)}
+        for batch in batches:
+            for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for total, counts in zip(sums[label > 0], count_terms(text.as_py())):
+                    total += counts
+        yield pa.RecordBatch.from_pydict({"good": list(sums), "words": [w.tobytes() for w, _ in sums.values()], "shapes": [s.tobytes() for _, s in sums.values()]})
+
+    # A few tasks are enough for the sample, and each sends one table of counts.
+    counted = texts.where("first").select("label", "text").coalesce(FIT_TASKS).mapInArrow(add_up, "good boolean, words binary, shapes binary").collect()
+    terms = []
+    for column, bits in (("words", WORD_BITS), ("shapes", SHAPE_BITS)):
+        bad, good = (sum((np.frombuffer(r[column]) for r in counted if r["good"] == kind), np.ones(1 << bits)) for kind in (False, True))
+        terms.append(np.log(good / good.sum()) - np.log(bad / bad.sum()))
+    model = TextModel((terms[0], terms[1]), (0.0, 0.0, STRONGEST))
+
+    @F.arrow_udf("array<double>")
+    def evidence(values: pa.Array) -> pa.Array:
+        return pa.array([model.evidence(v.as_py()) for v in values], pa.list_(pa.float64()))
+
+    rows = texts.where("NOT first").select("label", evidence("text")).collect()
+    good, found = np.array([r[0] > 0 for r in rows], float), np.array([[*r[1], 1.0] for r in rows]).reshape(-1, 3)
+    if len(np.unique(good)) < 2:
+        return model
+    weights = np.zeros(3)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(found @ weights, -30, 30)))
+        slope = found.T @ (good - p) - 0.01 * weights
+        curve = (found * (p * (1 - p) + 1e-6)[:, None]).T @ found + 0.01 * np.eye(3)
+        weights += np.linalg.solve(curve, slope)
+    return TextModel(model.terms, tuple(map(float, weights)))
 
 
 def prior_strength(groups: DataFrame, mean: Column) -> float:
