@@ -88,6 +88,13 @@ def test_quotations_and_dotted_words_are_no_menus(spark):
     assert [r["ok"] for r in passed] == [True] * len(prose) + [False] * len(menus)
 
 
+def test_sentences_of_other_scripts_are_prose(spark):
+    lines = ["यह एक वाक्य है।", "هل هذا سؤال؟", "یہ ایک جملہ ہے۔", "Սա նախադասություն է։", "ይህ ዓረፍተ ነገር ነው።", "यह एक शीर्षक"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "n int, line string")
+    passed = rows.select("n", line_cleaning.line_passes(rows["line"], line_cleaning.F.array()).alias("ok")).orderBy("n").collect()
+    assert [r["ok"] for r in passed] == [True] * 5 + [False]
+
+
 def test_sparse_sites_stay_near_their_priors(spark):
     rows = [("good", "a", 0.95)] * 200 + [("good", "a", 0.85)] * 200 + [("bad", "b", 0.1)] * 200 + [("bad", "b", 0.2)] * 200 + [("new", "c", 0.05), (None, None, 0.9)]
     sites, mean = site_quality.site_quality(spark.createDataFrame(rows, "host string, path string, p double"))

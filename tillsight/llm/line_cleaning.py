@@ -27,7 +27,7 @@ WINDOW_WORDS = 3
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # A line of prose ends in one of these, perhaps followed by closing quotes or brackets.
-SENTENCE_ENDS = (".", "!", "?", "…", ":", ";", "。", "！", "？")
+SENTENCE_ENDS = (".", "!", "?", "…", ":", ";", "。", "！", "？", "।", "॥", "؟", "۔", "։", "።")
 CLOSING = "\"'”’»)]"
 LABEL_CHARACTERS = 40
 # Bars, arrows and bullets part the labels of menus and breadcrumbs. Dots inside words
