@@ -97,6 +97,20 @@ def test_similar_groups_match_all_pairs(spark, cells):
     assert ngram_join.similar_groups(documents(spark, texts).limit(0), cells=cells).count() == 0
 
 
+def test_only_close_sets_are_compared_whole(spark):
+    """Sets that share a rare phrase only are given up on by their sketches, similar ones never are."""
+    random.seed(7)
+    base = [f"w{k}" for k in range(300)]
+    texts = [base, [*base[:296], *"abcd"], [*base, *"efghijkl"], [*base[:9], *(f"v{k}" for k in range(400))], [*base[:250], *(f"u{k}" for k in range(50))]]
+    sets = [ngram_join.ShingleSet(ngram_join.word_hashes(" ".join(t)), 3) for t in texts]
+    for a in sets:
+        for b in sets:
+            assert ngram_join.sketch_distance(a.sketch(), b.sketch()) <= len(set(a.shingles.tolist()) ^ set(b.shingles.tolist()))
+    table = spark.createDataFrame([(n, len(s.shingles), bytearray(s.sketch())) for n, s in enumerate(sets)], "node long, n long, sketch binary")
+    pairs = spark.createDataFrame([(a, 0) for a in range(1, 5)], "a long, b long")
+    assert {r["a"] for r in ngram_join.close_pairs(pairs, table, 90).collect()} == {1, 2}
+
+
 def wording(rows, least, top):
     """The audit by its definition, with every kept term in every group."""
     groups, found = defaultdict(Counter), defaultdict(Counter)
