@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillsight.operators import filters, guests, sales
+from tillsight.operators.payments import payment_reconciliation
 from tillsight.operators.sequence import number_rows
 from tillsight.operators.typing import order_lines
 
@@ -134,3 +135,16 @@ def test_top_items_share_is_of_the_top_five(spark):
     rows = guests.top_item_share(top).orderBy("rank").collect()
     assert [(r.item, r.times) for r in rows] == [("a", 2), ("b", 1), ("c", 1), ("d", 1), ("e", 1)]
     assert abs(sum(r.share for r in rows) - 100.0) < 1e-9
+
+
+def test_reconciliation_sends_no_table_of_ids_to_every_task(spark):
+    """However small sorted ids compress, orders and checks are merged where they lie."""
+    orders = spark.range(50).selectExpr("id AS order_id", "'7' AS location_id", "CAST(2 AS DECIMAL(12,2)) AS total")
+    checks = spark.range(50).selectExpr("id AS check_id", "id AS order_id")
+    paid = spark.range(60).selectExpr(
+        "id AS check_id", "'7' AS location_id", "'CAPTURED' AS status", "CAST(2 AS DECIMAL(12,2)) AS total",
+        "CAST(0 AS DECIMAL(12,2)) AS refund_amount", "CAST(0 AS DECIMAL(12,2)) AS refund_tip_amount",
+    )
+    found = payment_reconciliation(orders, checks, paid)
+    assert sorted((r["order_id"] is None, r["payments"], int(r["difference"])) for r in found.collect()) == [(False, 1, 0)] * 50 + [(True, 10, -20)]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()

@@ -400,7 +400,8 @@ def checks_from_items(items: DataFrame) -> DataFrame:
 
 
 def _day_orders(exports: Exports) -> DataFrame:
-    return exports.orders.select(*DAY, "order_id").distinct().withColumn("_matched", F.lit(True))
+    # As many rows as orders, which compress so well that Spark would send them all to every task.
+    return exports.orders.select(*DAY, "order_id").distinct().withColumn("_matched", F.lit(True)).hint("merge")
 
 
 def null_orphan_orders(exports: Exports) -> DataFrame:
@@ -411,7 +412,7 @@ def null_orphan_orders(exports: Exports) -> DataFrame:
         .agg(F.max("order_id").alias("_order_id"))
     )
     matched = checks.join(
-        _day_orders(exports).withColumnRenamed("order_id", "_order_id"),
+        _day_orders(exports).withColumnRenamed("order_id", "_order_id").hint("merge"),
         [*DAY, "_order_id"],
         "left",
     )

@@ -18,7 +18,8 @@ def payment_reconciliation(orders: DataFrame, checks: DataFrame, payments: DataF
     order_id, both one row per id. Payments of checks without an order are
     summed per store, in rows with a null order_id and a total of 0. Payments
     are summed per check before the first join, so a check paid in many parts
-    meets its order as one row.
+    meets its order as one row. Both joins merge sorted rows: ids compress so well
+    that Spark would take them for a small table and pass them through the caller.
     """
     refund = F.coalesce("refund_amount", F.lit(0)) + F.coalesce("refund_tip_amount", F.lit(0))
     per_check = (
@@ -29,13 +30,13 @@ def payment_reconciliation(orders: DataFrame, checks: DataFrame, payments: DataF
             money_sum("total").alias("paid"),
             sum0(refund, "decimal(22,2)").alias("refunded"),
         )
-        .join(checks.select("check_id", "order_id"), "check_id", "left")
+        .join(checks.select("check_id", "order_id").hint("merge"), "check_id", "left")
     )
     sums = [sum0("payments", "bigint").alias("payments"), money_sum("paid").alias("paid"), money_sum("refunded").alias("refunded")]
     per_order = per_check.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(*sums)
     matched = orders.select(
         "location_id", "order_id", F.coalesce("total", F.lit(0)).cast("decimal(22,2)").alias("order_total")
-    ).join(per_order, "order_id", "left")
+    ).join(per_order.hint("merge"), "order_id", "left")
     unmatched = per_check.where(F.col("order_id").isNull()).groupBy("location_id", "order_id").agg(*sums)
     both = matched.unionByName(unmatched.withColumn("order_total", F.lit(0).cast("decimal(22,2)")))
 
