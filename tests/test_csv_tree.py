@@ -130,3 +130,14 @@ def test_refresh_reads_only_new_and_changed_files(spark, scratch):
         assert stored(table) == sorted(map(tuple, rows.collect()), key=str)
     orders = export_store.stored_exports(spark, store)["order_exports"].collect()
     assert sorted(r.order_id for r in orders) == [1, 2, 4, 6]
+
+
+def test_files_and_records_are_parsed_once(spark, scratch):
+    """No filter parses the files a second time, and no column splits a row's record again."""
+    _write(scratch, "7", "20250301", "OrderDetails", (ORDER_HEADER + "\nMain,1,1,2.00,,\n").encode())
+    rows = read_export_tree(spark, scratch)
+    assert [r["amount"] for r in rows.collect()] == ["2.00"]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    columns, files = plan.split("Generate", 1)
+    assert "regexp_extract_all" not in columns
+    assert not [line for line in files.splitlines() if "Filter" in line and "regexp_extract_all" in line]

@@ -279,9 +279,13 @@ def read_export_files(spark: SparkSession, paths: str | list[str], export: str,
         F.array(*[F.array_position("_header", vendor).cast("int") for vendor in headers]).alias("_at"),
         # Cells without a name count up to the last one that has one.
         F.array_max(F.transform("_header", lambda name, i: F.when(name != "", i + 1))).alias("_width"),
-        F.posexplode("_records").alias("line_no", "_record"),
+        "_records",
     )
-    rows = bound.where("line_no > 0").withColumn("_fields", _fields(F.col("_record")))
+    # Records are split before they become rows, so that Spark splits each once and not once per column.
+    # The outer form keeps Spark from parsing every file once more, to leave out those without records.
+    rows = bound.select(
+        "location_id", "business_day", "_at", "_width", F.posexplode_outer(F.transform("_records", _fields)).alias("line_no", "_fields")
+    ).where("line_no > 0")
     rows = rows.where(~F.exists(F.slice("_fields", F.col("_width") + 1, F.size("_fields")), lambda field: field != ""))
     # As arrays, so that the code for one field is not repeated for every column.
     found = F.transform("_at", lambda place: F.when(place > 0, F.get("_fields", place - 1)))
