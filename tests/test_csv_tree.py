@@ -6,7 +6,7 @@ import os
 
 from tillsight.operators.model import Exports
 from tillsight.sources import export_store
-from tillsight.sources.csv_tree import read_export_tables, read_export_tree
+from tillsight.sources.csv_tree import read_export_files, read_export_tables, read_export_tree
 from tillsight.sources.tables import EXPORT_FILES
 
 ORDER_HEADER = "Location,Order Id,Order #,Amount,Tab Names,Server"
@@ -141,3 +141,22 @@ def test_files_and_records_are_parsed_once(spark, scratch):
     columns, files = plan.split("Generate", 1)
     assert "regexp_extract_all" not in columns
     assert not [line for line in files.splitlines() if "Filter" in line and "regexp_extract_all" in line]
+
+
+def test_first_refresh_reads_the_tree_and_later_ones_only_new_files(spark, scratch, monkeypatch):
+    read = []
+
+    def recorded(spark, paths, *rest):
+        read.append(paths)
+        return read_export_files(spark, paths, *rest)
+
+    monkeypatch.setattr(export_store, "read_export_files", recorded)
+    tree, store = os.path.join(scratch, "tree"), os.path.join(scratch, "store")
+    for day in ("20250301", "20250302"):
+        _write(tree, "7", day, "OrderDetails", (ORDER_HEADER + "\nMain,1,1,2.00,,\n").encode())
+    export_store.refresh(spark, tree, store)
+    assert read == [tree]
+    _write(tree, "7", "20250303", "OrderDetails", (ORDER_HEADER + "\nMain,2,1,3.00,,\n").encode())
+    export_store.refresh(spark, tree, store)
+    assert [path.split("/")[-2] for path in read[1]] == ["20250303"]
+    assert export_store.stored_exports(spark, store)["order_exports"].count() == 3

@@ -43,8 +43,13 @@ def refresh(spark: SparkSession, root: str, store: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     fresh = listed.join(latest, state, "left_anti").withColumn("batch", F.lit(batch)).checkpoint(eager=True)
     for export, (table, headers) in EXPORTS.items():
-        # Spark lists the files of any scan on the driver; these are only the new ones.
-        paths = [r["path"] for r in fresh.where(F.col("export") == export).select("path").collect()]
+        new = fresh.where(F.col("export") == export)
+        if last is None:
+            # All files are new, and Spark lists a tree much faster than the same files one by one.
+            paths = [] if new.isEmpty() else root
+        else:
+            # Spark lists the files of any scan on the driver; these are only the new ones.
+            paths = [r["path"] for r in new.select("path").collect()]
         if paths:
             read_export_files(spark, paths, export, headers).write.parquet(f"{store}/{table}/batch={batch}")
     if not fresh.isEmpty():
