@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillsight.operators import filters, guests, sales
+from tillsight.operators import filters, guests, model, sales
 from tillsight.operators.payments import payment_reconciliation
 from tillsight.operators.sequence import number_rows
 from tillsight.operators.typing import order_lines
@@ -148,3 +148,16 @@ def test_reconciliation_sends_no_table_of_ids_to_every_task(spark):
     found = payment_reconciliation(orders, checks, paid)
     assert sorted((r["order_id"] is None, r["payments"], int(r["difference"])) for r in found.collect()) == [(False, 1, 0)] * 50 + [(True, 10, -20)]
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_row_versions_are_not_sorted_by_the_tasks_that_read_files(spark):
+    rows = [_order(n % 50, line_no=n, business_day=f"202503{1 + n % 7:02d}", tip=str(n)) for n in range(300)]
+    orders = _orders(spark, rows)
+    for found in (model.latest_version(orders, ["order_id"]), model.first_row_latest_day(orders, ["order_id"])):
+        reading = found._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+        assert "Sort" not in reading
+        assert found.count() == 50
+    newest = {r["order_id"]: r["tip"] for r in model.latest_version(orders, ["order_id"]).collect()}
+    for order_id, tip in newest.items():
+        versions = [r for r in rows if r["order_id"] == order_id]
+        assert tip == max(versions, key=lambda r: (r["business_day"], r["line_no"]))["tip"]

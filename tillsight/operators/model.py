@@ -10,8 +10,11 @@ Days are applied in ascending ``business_day`` then ``location_id`` and,
 within a file, in line order, so the version that wins is the one with
 the greatest ``(business_day, location_id, line_no)``. Dimensions take the
 first row of a day (smallest ``line_no``) and the latest day across days.
-Both rules are ``max_by`` aggregates: Spark combines them partially on the
-map side, so a key that repeats many times ships one row per task.
+Both rules are ``max_by`` aggregates, which sort their rows. Rows are dealt out
+before that, so what a task sorts does not depend on the size of the files. Fact
+keys repeat a few times, so facts are dealt by key and shuffled once. Dimension
+keys are few and common, so their rows are dealt by key and day, and each task
+passes on one row per key.
 
 Loadable days. A store-day loads only when its order export has rows;
 every other export of a day without orders is ignored.
@@ -105,17 +108,21 @@ def items_since(exports: Exports, start: dt.date) -> Exports:
 
 
 def latest_version(
-    df: DataFrame, key: Sequence[str], order: Sequence[str | Column] = APPLY_ORDER
+    df: DataFrame, key: Sequence[str], order: Sequence[str | Column] = APPLY_ORDER, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per ``key``: the whole row with the greatest ``order`` value."""
+    """One row per ``key``: the whole row with the greatest ``order`` value.
+
+    ``spread_by`` names columns that deal the rows of a common key to several tasks.
+    """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     winner = F.max_by(F.struct(*[F.col(c) for c in df.columns]), F.struct(*cols))
-    return df.groupBy(*key).agg(winner.alias("_row")).select("_row.*")
+    dealt = df.repartition(*key, *spread_by)
+    return dealt.groupBy(*key).agg(winner.alias("_row")).select("_row.*")
 
 
 def first_row_latest_day(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per ``key``: first line of the latest day, greatest store on ties."""
-    return latest_version(df, key, ("business_day", "location_id", -F.col("line_no")))
+    return latest_version(df, key, ("business_day", "location_id", -F.col("line_no")), spread_by=DAY)
 
 
 def latest_facts(typed: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -286,7 +293,8 @@ def modifiers_with_items(exports: Exports) -> DataFrame:
     """
     loadable = exports.loadable()
     mods = loadable.modifiers
-    item_keys = loadable.items.select(*DAY, "item_selection_id").distinct()
+    # Nearly all differ, so making them distinct first would only take memory.
+    item_keys = loadable.items.select(*DAY, "item_selection_id")
     item_days = loadable.items.select(*DAY).distinct()
     with_item = mods.join(item_keys, [*DAY, "item_selection_id"], "left_semi")
     day_without_items = mods.join(item_days, DAY, "left_anti")
