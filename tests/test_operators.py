@@ -13,6 +13,7 @@ from tillsight.operators import filters, guests, model, sales
 from tillsight.operators.payments import payment_reconciliation
 from tillsight.operators.sequence import number_rows
 from tillsight.operators.typing import order_lines
+from tillsight.sources.csv_tree import EXPORTS, export_schema
 
 ORDER_COLUMNS = (
     "order_id bigint, location_id string, business_day string, line_no int, location string, "
@@ -161,3 +162,29 @@ def test_row_versions_are_not_sorted_by_the_tasks_that_read_files(spark):
     for order_id, tip in newest.items():
         versions = [r for r in rows if r["order_id"] == order_id]
         assert tip == max(versions, key=lambda r: (r["business_day"], r["line_no"]))["tip"]
+
+
+def test_submitted_rows_are_counted_in_one_shuffle(spark):
+    def table(export, *rows):
+        schema = export_schema(EXPORTS[export][1])
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+
+    day = {"location_id": "7", "business_day": "20250301"}
+    exports = model.Exports(
+        table("OrderDetails", {**day, "order_id": 1}, {**day, "order_id": 1}, {"location_id": "7", "order_id": 2}),
+        table("ItemSelectionDetails", {**day, "item_id": 5, "check_id": 9}, {**day, "check_id": 9}, {**day, "business_day": "20250302"}),
+        table("PaymentDetails", {**day, "check_id": 9}, {**day, "check_id": 8}),
+        table("ModifiersSelectionDetails"),
+        table("TimeEntries", {**day, "employee_id": 3}, {**day, "employee_id": 3}, day),
+        table("CashEntries"),
+    )
+    counts = model.submitted_counts(exports)
+    assert "LeftOuter" not in counts._jdf.queryExecution().executedPlan().toString()
+    found = {r["business_day"]: {k: n for k, n in r["row_counts"].items() if n} for r in counts.collect()}
+    assert found == {
+        "20250301": {
+            "dim_location": 1, "dim_revenue_center": 1, "dim_menu_item": 2, "dim_employee": 1,
+            "fact_order": 2, "fact_check": 2, "fact_payment": 2, "fact_order_item": 2, "fact_time_entry": 3,
+        },
+        None: {"dim_location": 1},
+    }

@@ -636,16 +636,17 @@ def submitted_counts(exports: Exports) -> DataFrame:
 
     Counts are rows submitted, not rows changed: fact exports count their
     lines (repeats included), dimensions count the day's distinct keys and
-    the check fact the day's distinct check ids.
+    the check fact the day's distinct check ids. Rows and keys of all tables
+    are counted in one shuffle, so no task has to join eleven counts.
     """
     loadable = exports.loadable()
 
     def rows(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*DAY).agg(F.count(F.lit(1)).alias(name))
+        return distinct_keys(df, F.lit(None), name)
 
     def distinct_keys(df: DataFrame, key: Column, name: str) -> DataFrame:
-        keys = df.select(*DAY, key.alias("_k")).distinct()
-        return keys.groupBy(*DAY).agg(F.count(F.lit(1)).alias(name))
+        # Rows without a store or a day count for no day.
+        return df.dropna(subset=DAY).select(*DAY, F.lit(name).alias("_table"), key.cast("string").alias("_key"))
 
     kept_mods = kept_modifier_lines(exports)
     check_ids = loadable.payments.select(*DAY, "check_id").unionByName(
@@ -670,14 +671,19 @@ def submitted_counts(exports: Exports) -> DataFrame:
             "dim_employee",
         ),
     ]
-    counts = exports.order_days()
+    submitted = exports.orders.select(*DAY, F.lit("dim_location").alias("_table"), F.lit(None).cast("string").alias("_key"))
     for part in parts:
-        counts = counts.join(part, DAY, "left")
-    entries = []
-    for name in WAREHOUSE_TABLES:
-        value = F.lit(1) if name == "dim_location" else F.coalesce(F.col(name), F.lit(0))
-        entries += [F.lit(name), value.cast("bigint")]
-    return counts.select(*DAY, F.create_map(*entries).alias("row_counts"))
+        submitted = submitted.unionByName(part)
+    per_key = submitted.groupBy(*DAY, "_table", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+
+    def count(name: str) -> Column:
+        by_row = name.startswith("fact_") and name != "fact_check"
+        counted = F.when(F.col("_table") == name, F.col("_rows") if by_row else F.lit(1).cast("bigint"))
+        return F.coalesce(F.sum(counted), F.lit(0).cast("bigint")).alias(name)
+
+    per_day = per_key.groupBy(*DAY).agg(*[count(name) for name in WAREHOUSE_TABLES])
+    entries = [column for name in WAREHOUSE_TABLES for column in (F.lit(name), F.col(name))]
+    return per_day.select(*DAY, F.create_map(*entries).alias("row_counts"))
 
 
 def etl_run_log_rows(exports: Exports) -> DataFrame:
