@@ -63,7 +63,8 @@ def start_order_upsert(
     """Start the order upsert stream; it stops once the files present are processed."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = model.latest_version(order_versions(batch, buckets), ["order_id"], VERSION)
+        newest = model.latest_version(order_versions(batch, buckets), ["order_id"], VERSION)
+        latest, folder = warehouse.written_once(newest, table_path)
         warehouse.merge_latest(
             spark,
             table_path,
@@ -74,6 +75,7 @@ def start_order_upsert(
             staging=f"{table_path}_staging/{batch_id}",
         )
         warehouse.remove_own_folder(spark, f"{table_path}_staging/{batch_id}")
+        warehouse.remove_own_folder(spark, folder)
 
     return (
         _source(spark, source_dir, schema, max_files_per_trigger)
