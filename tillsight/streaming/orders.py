@@ -112,11 +112,13 @@ def start_daily_sales(
         staging = f"{table_path}_staging/{batch_id}"
         # One row per store and day: partitions by month stay few and large,
         # and a key never changes month, so a batch rewrites only its months.
-        rows = batch.withColumn("business_month", F.trunc("business_date", "month"))
+        monthly = batch.withColumn("business_month", F.trunc("business_date", "month"))
+        rows, folder = warehouse.written_once(monthly, table_path)
         warehouse.upsert_by_key(
             spark, table_path, rows, ["location_id", "business_date"], "business_month", staging
         )
         warehouse.remove_own_folder(spark, staging)
+        warehouse.remove_own_folder(spark, folder)
 
     return (
         totals.writeStream.outputMode("update")
