@@ -35,6 +35,14 @@ def test_dropping_copies_leaves_one_of_each_text(spark):
     assert exact_dedup.drop_copies(docs.limit(0)).count() == 0
 
 
+def test_texts_that_occur_once_are_left_where_they_are(spark):
+    texts = [sentence(n) for n in range(400)] + [sentence(n) for n in range(0, 400, 40)] + [None, ""]
+    once, others = exact_dedup.split_by_repeats(documents(spark, texts), "doc_id", "text")
+    counts = {text: texts.count(text) for text in texts if text} | {"": 2}
+    assert all(counts[r["text"]] == 1 for r in once.collect())
+    assert once.count() > 350 and once.count() + others.count() == len(texts)
+
+
 def test_filters_of_parts_merge_to_the_filter_of_the_whole(spark):
     random.seed(5)
     values = [random.randrange(-(2**63), 2**63) for _ in range(500)]
